@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake import domain
-from tradelake.functions.numbers import exact_mean, exact_sum, r2, r4
+from tradelake.functions.numbers import r2, r4
 from tradelake.functions.periods import month_number
 from tradelake.operators.documents import schema_harmonize
 from tradelake.operators.quality import publication
@@ -42,8 +42,8 @@ def month_calendar_between(periods: DataFrame, col: str = "period") -> DataFrame
 def fx_monthly_mean(landing: Landing) -> DataFrame:
     """Unweighted mean buy and sell rate per period over every published quote."""
     return landing.control("fx_monthly_mean", lambda: fx_silver(landing).groupBy("period").agg(
-        exact_mean(F.col("cotacao_compra")).alias("mean_compra"),
-        exact_mean(F.col("cotacao_venda")).alias("mean_venda"),
+        F.avg("cotacao_compra").alias("mean_compra"),
+        F.avg("cotacao_venda").alias("mean_venda"),
         F.count(F.lit(1)).alias("n_quotes")))
 
 
