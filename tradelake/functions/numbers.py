@@ -39,15 +39,17 @@ def json_text(literal: Column) -> Column:
                   F.get_json_object(F.concat(F.lit('{"v":'), literal, F.lit("}")), "$.v"))
 
 
-def json_measure(literal: Column, zero_text: list[str] = TRADE_ZERO_TEXT) -> Column:
+def json_measure(literal: Column, zero_text: list[str] = TRADE_ZERO_TEXT,
+                 text: Column | None = None) -> Column:
     """Read a JSON literal measure into ``struct(value double, ok boolean)``.
 
     SQL NULL means the key was absent: no value and not ok. JSON ``null`` and
     strings that trim to one of ``zero_text`` are 0. A JSON number keeps its
     value. Other strings go through :func:`locale_decimal`. Booleans, arrays,
-    objects and junk are not ok.
+    objects and junk are not ok. `text` may pass the literal's string text
+    already computed in an earlier projection, so it is parsed once per row.
     """
-    text = json_text(literal)
+    text = json_text(literal) if text is None else text
     value = (
         F.when(literal.isNull(), F.lit(None).cast("double"))
         .when(literal == "null", F.lit(0.0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradelake import domain
 from tradelake.functions.numbers import (
     CROP_ZERO_TEXT, PORT_ZERO_TEXT, TRADE_ZERO_TEXT, cell_measure, is_finite, json_measure,
-    json_number, locale_decimal,
+    json_number, json_text, locale_decimal,
 )
 from tradelake.functions.text import strip_ws
 
@@ -80,19 +80,22 @@ def trade_contract(items: DataFrame, zero_text: list[str] = TRADE_ZERO_TEXT) ->
     '-' or 'None' text are 0, other text is read with locale separators.
     Older-layout elements (`pais`, `vl_fob`) lack the current keys and fail.
     """
-    fluxo = F.lower("flow")
-    fob = json_measure(F.col("metric_fob"), zero_text)
-    kg = json_measure(F.col("metric_kg"), zero_text)
-    return items.where(F.col("is_object")).withColumnRenamed("pais", "pais_legacy").select(
+    # Parse each literal's string text once, then derive values, then errors:
+    # separate projections keep the JSON parsing out of every branch.
+    texts = items.where(F.col("is_object")).withColumnRenamed("pais", "pais_legacy").select(
+        "*", json_text(F.col("metric_fob")).alias("_fob_text"),
+        json_text(F.col("metric_kg")).alias("_kg_text"))
+    fob = json_measure(F.col("metric_fob"), zero_text, F.col("_fob_text"))
+    kg = json_measure(F.col("metric_kg"), zero_text, F.col("_kg_text"))
+    values = texts.select("*", F.lower("flow").alias("fluxo"), F.col("country").alias("pais"),
+                          fob["value"].alias("valor_fob_usd"), kg["value"].alias("peso_kg"))
+    return values.select(
         "*",
-        fluxo.alias("fluxo"),
-        F.col("country").alias("pais"),
-        fob["value"].alias("valor_fob_usd"), kg["value"].alias("peso_kg"),
-        errors_of(("fluxo", ~F.coalesce(fluxo.isin("export", "import"), F.lit(False))),
-                  ("pais", F.col("country").isNull()),
-                  ("valor_fob_usd", ~fob["ok"]),
-                  ("peso_kg", ~kg["ok"])).alias("errors"),
-    )
+        errors_of(("fluxo", ~F.coalesce(F.col("fluxo").isin("export", "import"), F.lit(False))),
+                  ("pais", F.col("pais").isNull()),
+                  ("valor_fob_usd", F.col("valor_fob_usd").isNull()),
+                  ("peso_kg", F.col("peso_kg").isNull())).alias("errors"),
+    ).drop("_fob_text", "_kg_text")
 
 
 def crop_contract(state_rows: DataFrame, zero_text: list[str] = CROP_ZERO_TEXT) -> DataFrame:

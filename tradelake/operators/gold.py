@@ -16,7 +16,6 @@ from tradelake.functions.periods import month_number
 from tradelake.operators.documents import schema_harmonize
 from tradelake.operators.quality import publication
 from tradelake.operators.silver import crop_silver, fx_silver, port_silver, trade_silver
-from tradelake.sources.landing import latest_file_per_period
 from tradelake.sources.tables import SCHEMAS, Landing
 
 
@@ -58,7 +57,7 @@ def _readiness(landing: Landing) -> DataFrame:
         *[F.coalesce(F.bool_or(F.when(F.col("source") == s, F.col("published"))), F.lit(False))
           .alias(s) for s in ("port", "fx", "trade", "crop")],
         F.bool_or(F.col("source") == "crop").alias("crop_file"))
-    landed = latest_file_per_period(landing.landed_files).select("period")
+    landed = landing.effective().select("period")
     cal = month_calendar_between(landed)
     joined = cal.join(F.broadcast(flags), "period", "left")
     flag = {s: F.coalesce(F.col(s), F.lit(False)) for s in ("port", "fx", "trade", "crop")}

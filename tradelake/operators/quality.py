@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tradelake import domain
 from tradelake.functions.numbers import exact_sum
 from tradelake.operators import port
-from tradelake.operators.validation import SOURCES, checked, port_checked, port_grid_effective
-from tradelake.sources.landing import effective_files
+from tradelake.operators.validation import (
+    SOURCES, checked, port_grid_effective, port_located,
+)
 from tradelake.sources.tables import Landing
 
 
@@ -40,7 +41,7 @@ def reject_rate(attempted, rejected):
 def source_gate(landing: Landing, source: str,
                 threshold: float = domain.REJECT_RATE_LIMIT) -> DataFrame:
     """Reject-rate gate of one source: one row per period with an effective file."""
-    eff = effective_files(landing.landed_files, source)
+    eff = landing.effective(source)
     counts = gate_counts(checked(landing, source))
     # One row per month on both sides.
     joined = eff.join(F.broadcast(counts), "period", "left")
@@ -72,11 +73,11 @@ def coverage_gate(landing: Landing, threshold: float = domain.COVERAGE_GAP_LIMIT
     A report without a located table, or declaring 0 or less, fails.
     """
     grid = port_grid_effective(landing)
-    located = port.report_table_locate(grid)
+    located = port_located(landing)
     declared = port.report_control_total(grid, located)
-    validated = (port_checked(landing, grid).where(~_rejected())
+    validated = (checked(landing, "port").where(~_rejected())
                  .groupBy("file_name").agg(exact_sum(F.col("volume_toneladas")).alias("validated")))
-    eff = effective_files(landing.landed_files, "port")
+    eff = landing.effective("port")
     # All three inputs have one row per report file.
     joined = (eff.join(F.broadcast(declared), "file_name", "left")
               .join(F.broadcast(validated), "file_name", "left"))

@@ -16,7 +16,6 @@ from tradelake.functions.numbers import json_text
 from tradelake.functions.periods import period_from_name, period_parts
 from tradelake.operators import contracts, port
 from tradelake.operators.documents import sheet_resolve, state_rows, with_attempt_no
-from tradelake.sources.landing import restrict_to_effective
 from tradelake.sources.tables import Landing
 
 SOURCES = ("trade", "fx", "port", "crop")
@@ -41,12 +40,18 @@ def _with_period_text(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- port
 
 def port_grid_effective(landing: Landing) -> DataFrame:
-    return restrict_to_effective(landing.port_grid, landing.landed_files, "port")
+    return landing.restrict(landing.port_grid, "port")
 
 
-def port_checked(landing: Landing, grid: DataFrame | None = None) -> DataFrame:
-    grid = port_grid_effective(landing) if grid is None else grid
-    located = port.report_table_locate(grid)
+def port_located(landing: Landing) -> DataFrame:
+    """Located month table of each effective report (one row per report)."""
+    return landing.control("port_located",
+                           lambda: port.report_table_locate(port_grid_effective(landing)))
+
+
+def port_checked(landing: Landing) -> DataFrame:
+    grid = port_grid_effective(landing)
+    located = port_located(landing)
     detail = port.report_detail_rows(grid, located)
     cands = port.direction_unpivot(detail)
     checked = contracts.port_contract(cands)
@@ -67,7 +72,7 @@ def port_checked(landing: Landing, grid: DataFrame | None = None) -> DataFrame:
 # ---------------------------------------------------------------- fx
 
 def fx_checked(landing: Landing) -> DataFrame:
-    quotes = restrict_to_effective(landing.fx_quotes, landing.landed_files, "fx")
+    quotes = landing.restrict(landing.fx_quotes, "fx")
     checked = _with_period_text(contracts.fx_contract(quotes))
     return checked.select(
         F.lit("fx").alias("source"), "period", "file_name", "ano_ref", "mes_ref",
@@ -94,7 +99,7 @@ def trade_checked(landing: Landing, with_attempt: bool = False) -> DataFrame:
     The element position (`attempt`) needs an ordering pass over whole
     documents, so it is added only when asked for (quarantine lineage).
     """
-    items = restrict_to_effective(landing.trade_items, landing.landed_files, "trade")
+    items = landing.restrict(landing.trade_items, "trade")
     items = items.where(F.col("is_object"))
     if with_attempt:
         items = with_attempt_no(items)
@@ -122,7 +127,7 @@ def trade_checked(landing: Landing, with_attempt: bool = False) -> DataFrame:
 def crop_state_rows(landing: Landing, effective: bool = True) -> DataFrame:
     cells = landing.crop_cells
     if effective:
-        cells = restrict_to_effective(cells, landing.landed_files, "crop").drop("period")
+        cells = landing.restrict(cells, "crop").drop("period")
     return state_rows(cells, sheet_resolve(cells))
 
 
@@ -151,6 +156,14 @@ def crop_checked(landing: Landing) -> DataFrame:
 
 
 def checked(landing: Landing, source: str, with_attempt: bool = False) -> DataFrame:
+    """Contract results of one source's effective documents.
+
+    Quote, port and crop results are bounded by months times a small vocabulary
+    (quotes per day, commodities, states), so each is stored once per landing and
+    shared by gates, quarantine and silver. Trade rows grow with the data and
+    stay a lazy plan, read where they are used.
+    """
     if source == "trade":
         return trade_checked(landing, with_attempt)
-    return {"fx": fx_checked, "port": port_checked, "crop": crop_checked}[source](landing)
+    build = {"fx": fx_checked, "port": port_checked, "crop": crop_checked}[source]
+    return landing.control(f"checked:{source}", lambda: build(landing))

@@ -6,6 +6,8 @@ read as null, not silently change a column's type.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -59,23 +61,48 @@ class Landing:
         self.spark = spark
         self.root = root
         self._controls: dict[str, DataFrame] = {}
+        self._folder: str | None = None
 
     def control(self, key: str, build) -> DataFrame:
-        """A small per-month decision table, computed once and checkpointed.
+        """A small per-month decision table, computed once and stored.
 
-        Gates, readiness and monthly rates are read by many later steps; a
-        reliable checkpoint (in the shared checkpoint folder) computes each once,
-        cuts its lineage and keeps the plans that use it short.
+        Gates, readiness and monthly rates are read by many later steps. Each
+        is written once as Parquet under this run's folder in the shared
+        checkpoint location and read back: one computation, and later plans
+        start from the stored table instead of its whole lineage.
         """
         if key not in self._controls:
-            from tradelake.session import work_root
-            work_root(self.spark)
-            self._controls[key] = build().checkpoint(eager=True)
+            from tradelake.session import run_folder
+            if self._folder is None:
+                self._folder = run_folder(self.spark, "controls")
+            df = build()
+            path = f"{self._folder}/{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(path)
+            self._controls[key] = self.spark.read.schema(df.schema).parquet(path)
         return self._controls[key]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def effective(self, source: str | None = None) -> DataFrame:
+        """Effective files (one per source and month), computed once per landing."""
+        from pyspark.sql import functions as F
+
+        from tradelake.sources.landing import latest_file_per_period
+        eff = self.control("effective_files", lambda: latest_file_per_period(self.landed_files))
+        if source is None:
+            return eff
+        return eff.where(F.col("source") == source).select("file_name", "period")
+
+    def restrict(self, df: DataFrame, source: str) -> DataFrame:
+        """Rows of `df` from its source's effective files, with their `period`.
+
+        The effective-file table has one row per month, so it is broadcast and
+        the content rows are filtered where they are read, with no shuffle.
+        """
+        from pyspark.sql import functions as F
+        return df.join(F.broadcast(self.effective(source)), "file_name", "inner")
+
     @property
     def trade_items(self) -> DataFrame:
         return self.table("trade_items")
