@@ -121,8 +121,12 @@ def source_publication(landing: Landing, source: str,
 def publication(landing: Landing, sources=SOURCES, **limits) -> DataFrame:
     """Gates and publish decision per source and effective period.
 
-    One row per source and month; computed once per landing and reused.
+    One row per source and month; computed once per landing and reused. A
+    lake-backed landing reads the status stored when its silver was published.
     """
+    if landing.lake is not None:
+        return landing.lake.read_months("status/publication")
+
     def build():
         out = None
         for src in sources:

@@ -11,6 +11,8 @@ from tradelake.sources.tables import Landing
 
 
 def _published_valid(landing: Landing, source: str) -> DataFrame:
+    if landing.lake is not None:
+        return landing.lake.read_months(f"silver/{source}")
     rows = checked(landing, source).where(F.size("errors") == 0)
     # One row per published month: a bounded broadcast, no shuffle of the rows.
     return rows.join(F.broadcast(published_periods(landing, source)), "period", "left_semi")
@@ -18,23 +20,31 @@ def _published_valid(landing: Landing, source: str) -> DataFrame:
 
 def trade_silver(landing: Landing) -> DataFrame:
     """Silver trade rows with their `period`."""
+    if landing.lake is not None:
+        return _published_valid(landing, "trade")
     return _published_valid(landing, "trade").select(
         "period", F.col("ano_ref").alias("ano"), F.col("mes_ref").alias("mes"), "fluxo", "pais",
         "valor_fob_usd", "peso_kg", "concm", "co_ncm", "ncm")
 
 
 def fx_silver(landing: Landing) -> DataFrame:
+    if landing.lake is not None:
+        return _published_valid(landing, "fx")
     return _published_valid(landing, "fx").select(
         "period", F.col("ano_ref").alias("ano"), F.col("mes_ref").alias("mes"), "data_cotacao",
         "cotacao_compra", "cotacao_venda")
 
 
 def port_silver(landing: Landing) -> DataFrame:
+    if landing.lake is not None:
+        return _published_valid(landing, "port")
     return _published_valid(landing, "port").select(
         "period", "ano", "mes", "mercadoria", "tipo_operacao", "volume_toneladas")
 
 
 def crop_silver(landing: Landing) -> DataFrame:
+    if landing.lake is not None:
+        return _published_valid(landing, "crop")
     return _published_valid(landing, "crop").select(
         "period", F.col("ano_ref").alias("ano_referencia"),
         F.col("mes_ref").alias("mes_referencia"), "estado", "cultura", "producao_mil_t")

@@ -55,11 +55,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """The landed tables under one root folder, read lazily with their schemas."""
+    """The landed tables under one root folder, read lazily with their schemas.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `overrides` replaces named tables with given DataFrames (for instance the
+    landing listing as it stood at an earlier time). When `lake` is set, silver
+    tables and the publication status are read from that lake instead of being
+    derived from the landed documents, so gold starts from stored silver.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None,
+                 lake=None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
+        self.lake = lake
         self._controls: dict[str, DataFrame] = {}
         self._folder: str | None = None
 
@@ -82,6 +91,8 @@ class Landing:
         return self._controls[key]
 
     def table(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.root, name)
 
     def effective(self, source: str | None = None) -> DataFrame:
