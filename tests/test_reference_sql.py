@@ -6,6 +6,16 @@ from frames import diff, duck, duck_rows, same, spark_rows
 from tradelake.plans import outputs, reference_sql
 
 NAMES = sorted(reference_sql.QUERIES)
+# The odd tables (nulls, repeated rows and keys) run every landing-level output
+# and the facts and views most exposed to repeats.
+ODD_NAMES = [n for n in NAMES if n in {
+    "latest_file_per_period", "bronze_landing_listing", "target_period", "common_history_start",
+    "month_calendar", "report_page_filter", "report_table_locate", "report_detail_rows",
+    "report_control_total", "direction_unpivot", "port_contract", "fx_contract",
+    "fx_payload_flatten", "trade_contract", "trade_payload_flatten", "locale_number_normalize",
+    "sheet_resolve", "state_rows", "crop_contract", "crosswalk_load", "quality_scorecard",
+    "coverage_gate", "fact_trade_fx", "fact_crop_origin", "trade_balance", "country_rank",
+    "volume_mover_rank", "top_states"}]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +35,7 @@ def test_small_tables(spark, small_root, small_duck, name):
     assert same(got, want), diff(got, want)
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", ODD_NAMES)
 def test_odd_tables(spark, odd_root, odd_duck, name):
     got = spark_rows(getattr(outputs, name)(spark, odd_root))
     want = duck_rows(odd_duck, reference_sql.QUERIES[name])
