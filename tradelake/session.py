@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps in the landings are
 # UTC), adaptive execution for runtime re-planning and skew handling, and
@@ -46,16 +46,19 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for lake tables, stream checkpoints and lineage cuts.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that setting is
-    absent (a local session, as in tests) is a fresh private folder created and
-    registered as the checkpoint directory.
+    The cluster names it in ``spark.checkpoint.dir``, or the application with
+    ``setCheckpointDir``. Only a local session (as in tests) that names neither gets
+    a fresh private folder; on a cluster that would be one machine's disk, so there
+    the missing setting is an error.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _ROOTS:
         return _ROOTS[key]
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tradelake-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -67,17 +70,23 @@ _ROOTS: dict[str, str] = {}
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the shared folder for one run of one job."""
-    root = work_root(spark)
-    stamp = f"{name}-{os.getpid()}-{next(_RUN_COUNTER)}-{abs(hash(os.urandom(8))) % 10**8}"
-    return f"{root}/runs/{stamp}"
+    """A new sub-folder of the shared folder for one run of one job.
 
+    It is removed when the application ends: the frames returned by a job read it lazily.
+    """
+    folder = f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex}"
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(conf).deleteOnExit(path)
+    return folder
 
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once to a run folder and read it back, which cuts its lineage.
 
-_RUN_COUNTER = _counter()
+    Later jobs reread the files instead of recomputing the plan, also after an
+    executor is lost.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
