@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelake.llm.arrays import blocks
 
@@ -105,3 +106,15 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     every = versions.drop("spans").withColumn("_key", F.unhex(F.sha2(text, 256)))
     return every.join(found, F.col("_key") == F.col("_blob"), "left").withColumn(
         "spans", F.coalesce("_spans", F.array().cast(SPAN_SCHEMA))).drop("_key", "_blob", "_spans")
+
+
+@F.udf(T.StringType(), useArrow=True)
+def redact(text: str, spans: list) -> str:
+    """The text with ``[secret]`` in place of every stretch that spans cover."""
+    out, end = [], 0
+    for span in spans or []:  # in the order of their starts
+        if span["end"] > end:
+            if span["start"] >= end:
+                out += [text[end: span["start"]], "[secret]"]
+            end = span["end"]
+    return text if not out else "".join([*out, text[end:]])
