@@ -177,7 +177,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                 [block.column("doc"), block.column("family"), pa.array(found, pa.list_(pa.int64()))],
                 names=["doc", "family", "shingles"])
 
-    texts = docs.select(F.col(key).cast("long").alias("doc"), "text").join(families, "doc")
+    # Families grow with the documents, so they are never broadcast, however few there are.
+    texts = docs.select(F.col(key).cast("long").alias("doc"), "text").join(
+        families.hint("shuffle_hash"), "doc")
     full = stored(texts.select("doc", "family", "text").mapInArrow(
         shingles, "doc long, family long, shingles array<long>"), "shingles")
     cells = meeting_cells(full.select("doc", "family").distinct(), "family", "doc").join(
