@@ -19,7 +19,7 @@ from tradelake.llm.arrays import (mix, prefix_sums, ranges, span_hashes, text_by
 
 LENGTH = 50
 SEED = 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 20
 STRIDE = 16
 
 
@@ -132,7 +132,8 @@ def shard_names(key: str, bits: int):
 
     def run(table: pa.Table) -> pa.Table:
         shard = Shard(table, key)
-        found = np.unique(names(shard.data, shard.bounds)[1])
+        name = names(shard.data, shard.bounds)[1]
+        found = np.unique(name[changes(name)]) if len(name) else name
         bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
         cuts = np.flatnonzero(changes(bucket)) if len(found) else np.zeros(0, np.int64)
         short = (found >> np.uint64(32 - bits)).astype(np.uint32)
@@ -168,12 +169,13 @@ def shard_repeats(key: str, bits: int):
         short = [(np.frombuffer(x, np.uint32).astype(np.uint64) << np.uint64(32 - bits))
                  | (np.uint64(b) << np.uint64(64 - bits))
                  for b, x in zip(shared["bucket"].to_pylist(), shared["names"].to_pylist())]
-        elsewhere = np.isin(name >> np.uint64(32 - bits),
-                            np.concatenate(short) >> np.uint64(32 - bits)) if short \
-            else np.zeros(len(name), bool)
         heads = np.flatnonzero(changes(name, starts - np.arange(len(starts)))) if len(name) else starts
         value, times = np.unique(name[heads], return_counts=True)
-        wanted = elsewhere | np.isin(name, value[times > 1])
+        outside = np.isin(name[heads] >> np.uint64(32 - bits), np.concatenate(short) >> np.uint64(32 - bits)) \
+            if short else np.zeros(len(heads), bool)
+        lengths = np.diff(np.append(heads, len(name)))
+        elsewhere = np.repeat(outside, lengths)
+        wanted = np.repeat(outside | np.isin(name[heads], value[times > 1]), lengths)
         starts, name, elsewhere = starts[wanted], name[wanted], elsewhere[wanted]
         doc = np.searchsorted(shard.bounds, starts, "right") - 1
         covered = np.zeros(len(starts), bool)
