@@ -67,20 +67,23 @@ def trade_payload_flatten(items: DataFrame) -> DataFrame:
         "country", "metric_fob", "metric_kg")
 
 
-def schema_harmonize(trade_silver: DataFrame, keep: tuple = ()) -> DataFrame:
-    """One product-code column (first non-null of the three keys) for gold.
+# The columns of harmonised trade rows: name, type (None: as it is), and the names under
+# which the layouts of the documents carry it; the first that has a value counts.
+TRADE_COLUMNS = (
+    ("ano", None, ("ano",)), ("mes", None, ("mes",)), ("fluxo", None, ("fluxo",)),
+    ("pais", None, ("pais",)), ("valor_fob_usd", "double", ("valor_fob_usd", "vl_fob")),
+    ("peso_kg", None, ("peso_kg",)), ("ncm", "string", ("concm", "co_ncm", "ncm")),
+)
 
-    Column names are lower-cased first; the value column falls back to the
-    older `vl_fob` name when `valor_fob_usd` is absent.
-    """
-    trade_silver = trade_silver.toDF(*[c.lower() for c in trade_silver.columns])
-    cols = trade_silver.columns
-    codes = [c for c in ("concm", "co_ncm", "ncm") if c in cols]
-    ncm = F.coalesce(*[F.col(c) for c in codes]) if codes else F.lit(None).cast("string")
-    value = F.col("valor_fob_usd") if "valor_fob_usd" in cols else F.col("vl_fob")
-    return trade_silver.select(*keep, "ano", "mes", "fluxo", "pais",
-                               value.cast("double").alias("valor_fob_usd"),
-                               "peso_kg", ncm.alias("ncm"))
+
+def schema_harmonize(trade_silver: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Trade rows of any layout in the one layout that gold reads (names in any case)."""
+    there = {c.lower(): F.col(f"`{c}`") for c in trade_silver.columns}
+    out = [there[c].alias(c) for c in keep]
+    for name, kind, accepted in TRADE_COLUMNS:
+        value = F.coalesce(*[there[c] for c in accepted if c in there], F.lit(None))
+        out.append((value.cast(kind) if kind else value).alias(name))
+    return trade_silver.select(*out)
 
 
 # ---------------------------------------------------------------- crop

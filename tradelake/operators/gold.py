@@ -19,16 +19,6 @@ from tradelake.operators.silver import crop_silver, fx_silver, port_silver, trad
 from tradelake.sources.tables import SCHEMAS, Landing
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast `df` only after checking it has at most `max_rows` rows.
-
-    Used for hand-kept reference tables whose size is not tied to the data;
-    beyond the limit the planner's own join choice (shuffle join) applies.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def month_calendar_between(periods: DataFrame, col: str = "period") -> DataFrame:
     """Every month from the first to the last period of `periods` (one column `period`)."""
     bounds = periods.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
@@ -61,6 +51,12 @@ def _readiness(landing: Landing) -> DataFrame:
     cal = month_calendar_between(landed)
     joined = cal.join(F.broadcast(flags), "period", "left")
     flag = {s: F.coalesce(F.col(s), F.lit(False)) for s in ("port", "fx", "trade", "crop")}
+    if landing.lake is not None:
+        # A month whose correction failed still has the silver of its earlier document.
+        for s in flag:
+            kept = landing.lake.stored_months(f"silver/{s}").withColumn(f"kept_{s}", F.lit(True))
+            joined = joined.join(F.broadcast(kept), "period", "left")
+            flag[s] = flag[s] | F.coalesce(F.col(f"kept_{s}"), F.lit(False))
     ready = flag["port"] & flag["fx"] & flag["trade"]
     status = (F.when(~ready, F.lit(None).cast("string"))
               .when(flag["crop"], F.lit("built"))
@@ -113,7 +109,7 @@ def crosswalk_load(spark: SparkSession, path: str) -> DataFrame:
 def crosswalk_map(landing: Landing, crosswalk: DataFrame | None = None) -> DataFrame:
     """Port silver rows with the crop of their commodity (exact, case-sensitive)."""
     xw = landing.commodity_crop_map if crosswalk is None else crosswalk
-    return port_silver(landing).join(bounded_broadcast(xw), "mercadoria", "left").select(
+    return port_silver(landing).join(xw, "mercadoria", "left").select(
         "period", "ano", "mes", "mercadoria", "tipo_operacao", "volume_toneladas",
         "cultura_conab")
 

@@ -24,15 +24,21 @@ def _norm(c: Column) -> Column:
 
 def month_page_rows(grid: DataFrame, title: str = domain.PORT_PAGE_TITLE,
                     ytd_marker: str = domain.PORT_YTD_MARKER) -> DataFrame:
-    """Rows on pages showing the month's general movement (not year-to-date)."""
-    text = unify_dashes(_norm(F.col("page_text")))
-    return grid.where(text.contains(title) & ~text.contains(ytd_marker))
+    """All rows of the pages that show the month's general movement.
+
+    Any row of a page may carry its text; the others belong to the page all the same.
+    """
+    pages = report_page_filter(grid, title, ytd_marker)
+    # One row per report page.
+    return grid.join(F.broadcast(pages), ["file_name", "page"], "left_semi")
 
 
 def report_page_filter(grid: DataFrame, title: str = domain.PORT_PAGE_TITLE,
                        ytd_marker: str = domain.PORT_YTD_MARKER) -> DataFrame:
-    """(file_name, page) of every kept month page."""
-    return month_page_rows(grid, title, ytd_marker).select("file_name", "page").distinct()
+    """(file_name, page) of every page of the month's general movement (not year-to-date)."""
+    text = unify_dashes(_norm(F.col("page_text")))
+    kept = grid.where(text.contains(title) & ~text.contains(ytd_marker))
+    return kept.select("file_name", "page").distinct()
 
 
 def report_table_locate(grid: DataFrame, header: str = domain.PORT_HEADER_CELL,

@@ -127,15 +127,13 @@ def publication(landing: Landing, sources=SOURCES, **limits) -> DataFrame:
     if landing.lake is not None:
         return landing.lake.read_months("status/publication")
 
-    def build():
-        out = None
-        for src in sources:
-            p = source_publication(landing, src, **limits)
-            out = p if out is None else out.unionByName(p)
-        return out
-
-    key = "publication:" + ",".join(sources) + ":" + repr(sorted(limits.items()))
-    return landing.control(key, build)
+    # Stored by source, so that one source's rows are never read for another's decision.
+    out = None
+    for src in sources:
+        p = landing.control(f"publication:{src}:{sorted(limits.items())!r}",
+                            lambda src=src: source_publication(landing, src, **limits))
+        out = p if out is None else out.unionByName(p)
+    return out
 
 
 def quality_scorecard(landing: Landing) -> DataFrame:
@@ -146,7 +144,7 @@ def quality_scorecard(landing: Landing) -> DataFrame:
 
 def published_periods(landing: Landing, source: str) -> DataFrame:
     """Periods of one source whose silver is published (one row per month)."""
-    return (publication(landing).where((F.col("source") == source) & F.col("published"))
+    return (publication(landing, (source,)).where((F.col("source") == source) & F.col("published"))
             .select("period"))
 
 

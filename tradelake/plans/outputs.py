@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from tradelake.operators import (
     calendar, contracts, documents, gold, port, quality, reports, silver, validation,
 )
+from tradelake.plans import pipeline
+from tradelake.session import run_folder
 from tradelake.sources import landing as landing_ops
 from tradelake.sources import listings
+from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Landing
 
 
@@ -178,8 +181,10 @@ def quality_scorecard(spark, root) -> DataFrame:
 
 
 def quarantine_records(spark, root) -> DataFrame:
-    """One quarantine row per rejected row of the effective documents."""
-    return quality.quarantine_records(_landing(spark, root))
+    """The quarantine table after one row per rejected row was appended to it."""
+    lake = Lake(spark, run_folder(spark, "lake"))
+    lake.append_quarantine(quality.quarantine_records(_landing(spark, root)))
+    return lake.read_quarantine().drop("batch_id")
 
 
 def quarantine_error_summary(spark, root) -> DataFrame:
@@ -192,24 +197,37 @@ def missing_code_drift(spark, root) -> DataFrame:
     return quality.missing_code_drift(_landing(spark, root))
 
 
+def _published(spark, root, source: str) -> DataFrame:
+    """Publish one source to a new lake: quarantine, then silver by month; the silver."""
+    lake = Lake(spark, run_folder(spark, "lake"))
+    pipeline.publish_source(_landing(spark, root), lake, source)
+    return lake.read_months(f"silver/{source}").drop("period")
+
+
+def _written(spark, root, fact: str) -> DataFrame:
+    """Build one gold fact into a new lake by month; the fact as written."""
+    lake = Lake(spark, run_folder(spark, "lake"))
+    return pipeline.build_fact(_landing(spark, root), lake, fact).drop("period")
+
+
 def trade_silver_clean(spark, root) -> DataFrame:
     """Silver trade rows of published months."""
-    return silver.trade_silver(_landing(spark, root)).drop("period")
+    return _published(spark, root, "trade")
 
 
 def fx_silver_clean(spark, root) -> DataFrame:
     """Silver daily rates of published months."""
-    return silver.fx_silver(_landing(spark, root)).drop("period")
+    return _published(spark, root, "fx")
 
 
 def port_silver_clean(spark, root) -> DataFrame:
     """Silver port tonnes by commodity and direction of published months."""
-    return silver.port_silver(_landing(spark, root)).drop("period")
+    return _published(spark, root, "port")
 
 
 def crop_silver_clean(spark, root) -> DataFrame:
     """Silver state production of the five crops of published months."""
-    return silver.crop_silver(_landing(spark, root)).drop("period")
+    return _published(spark, root, "crop")
 
 
 def schema_harmonize(spark, root) -> DataFrame:
@@ -231,12 +249,12 @@ def fx_monthly_mean(spark, root) -> DataFrame:
 
 def fact_port_fx(spark, root) -> DataFrame:
     """Gold port fact: tonnes with the month's mean rates."""
-    return gold.fact_port_fx(_landing(spark, root)).drop("period")
+    return _written(spark, root, "fato_movimentacao_cambio")
 
 
 def fact_trade_fx(spark, root) -> DataFrame:
     """Gold trade fact: values converted to BRL."""
-    return gold.fact_trade_fx(_landing(spark, root)).drop("period")
+    return _written(spark, root, "fato_balanca_mdic")
 
 
 def crosswalk_map(spark, root) -> DataFrame:
@@ -257,7 +275,7 @@ def production_share(spark, root) -> DataFrame:
 
 def fact_crop_origin(spark, root) -> DataFrame:
     """Gold crop-origin fact: port exports allocated to producing states."""
-    return gold.fact_crop_origin(_landing(spark, root)).drop("period")
+    return _written(spark, root, "fato_origem_agricola")
 
 
 def calendar_attach(spark, root) -> DataFrame:

@@ -9,21 +9,27 @@ month never stops the others: failures are rows of the status tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelake import domain
-from tradelake.operators import gold, quality, silver
+from tradelake.operators import gold, quality, reports, silver
 from tradelake.functions.periods import target_period
 from tradelake.operators.calendar import month_calendar_rows
 from tradelake.operators.validation import SOURCES
-from tradelake.sources.lake import Lake
+from tradelake.sources.lake import PARTITIONS, TABLE_SCHEMAS, Lake
 from tradelake.sources.landing import dated_files
 from tradelake.sources.tables import Landing
 
+LOG = logging.getLogger(__name__)
+
+CROP_FACT = "fato_origem_agricola"
 GOLD_FACTS = {
     "fato_balanca_mdic": gold.fact_trade_fx,
     "fato_movimentacao_cambio": gold.fact_port_fx,
@@ -31,13 +37,6 @@ GOLD_FACTS = {
 }
 
 
-def months_between(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """One row per month from `start` to `end` (first days, inclusive)."""
-    bounds = spark.range(1).select(F.trunc(F.to_date(F.lit(start)), "MM").alias("s"),
-                                   F.trunc(F.to_date(F.lit(end)), "MM").alias("e"))
-    return bounds.select(F.explode(month_calendar_rows(F.col("s"), F.col("e"))).alias("period"))
-
-
 def landed_months(landing: Landing) -> DataFrame:
     """Every month with at least one effective landed file."""
     return landing.effective().select("period").distinct()
@@ -48,54 +47,74 @@ def _in_months(df: DataFrame, months: DataFrame | None) -> DataFrame:
     return df if months is None else df.join(F.broadcast(months), "period", "left_semi")
 
 
-def publish_silver(landing: Landing, lake: Lake, months: DataFrame | None = None,
-                   batch_id: str | None = None) -> DataFrame:
-    """Validate the months' documents, quarantine rejects, publish passing months.
+def publish_source(landing: Landing, lake: Lake, source: str) -> DataFrame:
+    """Quarantine one source's rejects, then replace the silver of its passing months.
+
+    Reads this source's effective documents only; a failing month keeps whatever silver it
+    had. Returns the publication status of every effective month.
+    """
+    status = quality.publication(landing, (source,))
+    lake.append_quarantine(quality.quarantine_records(landing, sources=(source,)))
+    lake.write_months(silver.silver(landing, source), f"silver/{source}")
+    return status
+
+
+def _failed_status(landing: Landing, source: str) -> DataFrame:
+    """The publication status of a source whose documents could not be read."""
+    known = {"source": F.lit(source), "period": F.col("period"), "file_name": F.col("file_name"),
+             "passed": F.lit(False), "published": F.lit(False)}
+    return landing.effective(source).select(*[
+        known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in TABLE_SCHEMAS["status/publication"].fields])
 
-    The quarantine is written first (as batch `batch_id`, so a replay adds no
-    duplicates). Each source's silver is then written for its published months
-    only; a failing month keeps whatever silver it had. The publication status
-    of every effective month is stored and returned.
+
+def publish_silver(landing: Landing, lake: Lake, months: DataFrame | None = None) -> DataFrame:
+    """Publish all sources of the months; a source that fails does not stop the others.
+
+    The publication status of every effective month is stored and returned.
     """
-    batch = batch_id or uuid.uuid4().hex
-    rejects = quality.quarantine_records(landing, execution_id=batch)
-    if months is not None:
-        rejects = rejects.join(
-            F.broadcast(months.select(F.year("period").cast("string").alias("ano_referencia"),
-                                      F.element_at(F.array(*[F.lit(m) for m in domain.MONTHS]),
-                                                   F.month("period")).alias("mes_referencia"))),
-            ["ano_referencia", "mes_referencia"], "left_semi")
-    lake.append_quarantine(rejects, batch)
+    landing = landing.within(months)
+    status = None
     for source in SOURCES:
-        lake.write_months(_in_months(silver.silver(landing, source), months), f"silver/{source}")
-    status = _in_months(quality.publication(landing), months)
+        try:
+            rows = publish_source(landing, lake, source)
+        except PySparkException as error:
+            LOG.warning("source %s failed: %s", source, error)
+            rows = _failed_status(landing, source)
+        status = rows if status is None else status.unionByName(rows)
     lake.write_months(status, "status/publication")
     return lake.read_months("status/publication")
 
 
+def build_fact(stored: Landing, lake: Lake, name: str, months: DataFrame | None = None) -> DataFrame:
+    """Write one gold fact by month, replacing the months built, and read it back."""
+    lake.write_months(_in_months(GOLD_FACTS[name](stored), months), f"gold/{name}", months)
+    if name == CROP_FACT:
+        absent = _in_months(gold.crosswalk_orphans(stored), months)
+        lake.write_months(absent, "status/crosswalk_orphans", months)
+        crops = [r[0] for r in absent.select("cultura_conab").distinct().collect()]  # a few crops
+        if crops:
+            LOG.warning("crops without data in some month: %s", ", ".join(sorted(crops)))
+    return lake.read_months(f"gold/{name}")
+
+
 def build_gold(landing: Landing, lake: Lake, months: DataFrame | None = None) -> DataFrame:
     """Build the three gold facts of the ready months from the lake's silver.
 
-    A missing crosswalk fails only the crop-origin fact. Crops named by the
-    crosswalk but absent from a month's crop silver are stored as a warning
-    table. Returns the readiness of the months.
+    A fact that fails does not stop the others. If the crop-origin fact fails, for instance
+    for want of its crosswalk, the months' crop status says so. Returns their readiness.
     """
-    stored = Landing(landing.spark, landing.root, landing.overrides, lake=lake)
+    stored = landing.within(months, lake)
     readiness = _in_months(gold.source_readiness(stored), months)
-    lake.write_months(readiness, "status/readiness")
-    for name, build in GOLD_FACTS.items():
+    for name in GOLD_FACTS:
         try:
-            rows = build(stored)
-        except AnalysisException:
-            if name != "fato_origem_agricola":
-                raise
-            continue
-        lake.write_months(_in_months(rows, months), f"gold/{name}")
-    try:
-        orphans = _in_months(gold.crosswalk_orphans(stored), months)
-        lake.write_months(orphans, "status/crosswalk_orphans")
-    except AnalysisException:
-        pass
+            build_fact(stored, lake, name, months)
+        except PySparkException as error:
+            LOG.warning("fact %s failed: %s", name, error)
+            failed = F.when(F.col("ready"), F.lit("failed"))
+            readiness = readiness.withColumn("crop_status", failed) if name == CROP_FACT \
+                else readiness.withColumn("ready", F.lit(False))
+    lake.write_months(readiness, "status/readiness", months)
     return lake.read_months("status/readiness")
 
 
@@ -147,17 +166,18 @@ def medallion_backfill(spark: SparkSession, root: str, lake_root: str,
                        landing: Landing | None = None) -> DataFrame:
     """Silver and gold for every month from `start` to `end` in one run.
 
-    Defaults cover every landed month. Returns the batch status report.
+    The range is cut to the landed months, which are also its defaults. Returns the batch
+    status report.
     """
     landing = landing or Landing(spark, root)
     lake = Lake(spark, lake_root)
-    if start is None and end is None:
-        months = landed_months(landing)
-    else:
-        lo = start or "1900-01-01"
-        hi = end or "9999-12-01"
-        months = months_between(spark, lo, hi)
-    publish_silver(landing, lake, months, batch_id=f"backfill-{start}-{end}")
+    bounds = landed_months(landing).agg(
+        F.greatest(F.min("period"), F.trunc(F.lit(start).cast("date"), "MM")).alias("lo"),
+        F.least(F.max("period"), F.trunc(F.lit(end).cast("date"), "MM")).alias("hi"))
+    span = bounds.where("lo <= hi").select(
+        F.explode(month_calendar_rows(F.col("lo"), F.col("hi"))).alias("period"))
+    months = _stored_months(landing, span)
+    publish_silver(landing, lake, months)
     build_gold(landing, lake, months)
     return batch_status_report(lake, months)
 
@@ -172,14 +192,14 @@ def corrected_months(landing: Landing, lake: Lake) -> DataFrame:
     return changed.select("period").distinct()
 
 
-def apply_corrections(landing: Landing, lake: Lake, batch_id: str | None = None) -> DataFrame:
+def apply_corrections(landing: Landing, lake: Lake) -> DataFrame:
     """Rebuild silver and gold of corrected or newly landed months only.
 
     Every other month is left untouched. Returns the status report of the
     rebuilt months.
     """
     months = _stored_months(landing, corrected_months(landing, lake))
-    publish_silver(landing, lake, months, batch_id=batch_id or f"correction-{uuid.uuid4().hex}")
+    publish_silver(landing, lake, months)
     build_gold(landing, lake, months)
     return batch_status_report(lake, months)
 
@@ -206,57 +226,50 @@ def monthly_scheduled_run(spark: SparkSession, root: str, lake_root: str,
     month = _stored_months(landing, day.select(target_period(F.col("d"), cutoff_day)
                                                .alias("period")))
     lake = Lake(spark, lake_root)
-    status = publish_silver(landing, lake, month, batch_id=f"scheduled-{uuid.uuid4().hex}")
+    status = publish_silver(landing, lake, month)
     required_ok = status.join(month, "period", "left_semi").where(
         F.col("source").isin(*domain.REQUIRED_SOURCES) & F.col("published")).select(
         "source").distinct().count() == len(domain.REQUIRED_SOURCES)
     if required_ok or not strict:
         build_gold(landing, lake, month)
     else:
-        stored = Landing(spark, root, lake=lake)
-        lake.write_months(gold.source_readiness(stored).join(month, "period", "left_semi"),
+        lake.write_months(gold.source_readiness(landing.within(month, lake)).join(month, "period", "left_semi"),
                           "status/readiness")
     return batch_status_report(lake, month)
 
 
-def register_catalog(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Expose the gold facts as SQL tables and the four reporting views.
+def register_catalog(spark: SparkSession, lake_root: str, database: str) -> DataFrame:
+    """Create the gold facts as partitioned SQL tables, and the four reporting views on them.
 
-    Returns one row per catalog object with its kind and row count.
+    The tables read the lake's files in place and are partitioned by year and month. Returns
+    one row per catalog object with its kind and row count.
     """
     lake = Lake(spark, lake_root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    facts, listed = {}, []
     for name in GOLD_FACTS:
-        lake.read_months(f"gold/{name}").createOrReplaceTempView(name)
-    for view, sql in CATALOG_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {sql}")
-    listing = None
-    for name, kind in [*[(n, "table") for n in GOLD_FACTS], *[(v, "view") for v in CATALOG_VIEWS]]:
-        part = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows")
-        listing = part if listing is None else listing.unionByName(part)
-    return listing
-
-
-# The four reporting views over the gold facts: monthly summary by flow, country
-# ranking, product-chapter totals and crop-origin exports by state.
+        schema = T.StructType(TABLE_SCHEMAS[f"gold/{name}"].fields + PARTITIONS.fields)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
+                  f"PARTITIONED BY (year, month) LOCATION '{lake.path(f'gold/{name}')}'")
+        spark.catalog.recoverPartitions(f"{database}.{name}")
+        facts[name] = spark.table(f"{database}.{name}").where("period is not null")
+        listed.append((name, "table", facts[name]))
+    for view, (fact, report) in CATALOG_VIEWS.items():
+        rows = report(facts[fact])
+        rows.createOrReplaceTempView(view)
+        listed.append((view, "view", rows))
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows") for name, kind, rows in listed]
+    return reduce(DataFrame.unionByName, counts)
+
+
+# The reporting views: their fact and what they compute from it.
 CATALOG_VIEWS = {
-    "vw_mdic_resumo_mensal": (
-        "SELECT ano, mes, fluxo, SUM(valor_fob_usd) AS valor_fob_usd, "
-        "SUM(valor_fob_brl) AS valor_fob_brl, MAX(ptax_media_venda) AS ptax_media_venda "
-        "FROM fato_balanca_mdic GROUP BY ano, mes, fluxo"),
-    "vw_mdic_top_paises": (
-        "SELECT ano, mes, fluxo, pais, valor_fob_usd, DENSE_RANK() OVER (PARTITION BY ano, mes, "
-        "fluxo ORDER BY valor_fob_usd DESC) AS rank_pais FROM (SELECT ano, mes, fluxo, pais, "
-        "SUM(valor_fob_usd) AS valor_fob_usd FROM fato_balanca_mdic GROUP BY ano, mes, fluxo, "
-        "pais)"),
-    "vw_mdic_top_capitulo": (
-        "SELECT ano, mes, fluxo, SUBSTR(CAST(ncm AS STRING), 1, 2) AS capitulo_ncm, "
-        "SUM(valor_fob_usd) AS valor_fob_usd, SUM(peso_kg) AS peso_kg FROM fato_balanca_mdic "
-        "GROUP BY ano, mes, fluxo, SUBSTR(CAST(ncm AS STRING), 1, 2)"),
-    "vw_origem_agricola_export": (
-        "SELECT ano, mes, estado, mercadoria, SUM(volume_toneladas_estimado) AS "
-        "volume_toneladas_estimado FROM fato_origem_agricola WHERE sentido = 'Exportação' "
-        "GROUP BY ano, mes, estado, mercadoria"),
+    "vw_mdic_resumo_mensal": ("fato_balanca_mdic", reports.trade_monthly_summary),
+    "vw_mdic_top_paises": ("fato_balanca_mdic", reports.country_rank),
+    "vw_mdic_top_capitulo": ("fato_balanca_mdic", reports.trade_by_chapter),
+    "vw_origem_agricola_export": ("fato_origem_agricola", reports.crop_origin_exports),
 }
 
 

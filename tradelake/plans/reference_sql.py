@@ -122,8 +122,9 @@ pages AS (
   FROM {grid}
 ),
 kept AS (
-  SELECT * FROM pages
-  WHERE ptxt LIKE '%MOVIMENTO GERAL NO PORTO DE SANTOS%' AND ptxt NOT LIKE '%ACUMULADO%'
+  SELECT * FROM pages SEMI JOIN (SELECT file_name, page FROM pages
+  WHERE ptxt LIKE '%MOVIMENTO GERAL NO PORTO DE SANTOS%' AND ptxt NOT LIKE '%ACUMULADO%')
+  USING (file_name, page)
 ),
 hdr_rows AS (
   SELECT file_name, page, table_idx, row_idx,

@@ -7,6 +7,8 @@ checkpoint folder, and returns the job's status table read back from the lake.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def gold_sql_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Backfill, then expose gold tables and reporting views to SQL; their listing."""
     lake_root = run_folder(spark, "lake")
     pipeline.medallion_backfill(spark, root, lake_root)
-    return pipeline.register_catalog(spark, lake_root)
+    return pipeline.register_catalog(spark, lake_root, f"lake_{uuid.uuid4().hex}")
 
 
 def lake_write(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ partitioned layout win over the flat copy.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +82,37 @@ class Lake:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write_months(self, df: DataFrame, table: str) -> None:
-        """Replace the months present in `df` (and only those) in `table`."""
+    def write_months(self, df: DataFrame, table: str, months: DataFrame | None = None) -> None:
+        """Replace the months present in `df` (and only those) in `table`.
+
+        With `months`, each of these months is replaced even if `df` has no rows for it:
+        a row of nulls takes the place of its earlier rows, and reads leave it out.
+        """
         cols = [f.name for f in TABLE_SCHEMAS[table].fields]
         out = df.select(*cols).withColumn("year", F.year("period")).withColumn(
             "month", F.month("period"))
+        if months is not None:
+            empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields]
+            out = out.unionByName(months.select(
+                F.year("period").alias("year"), F.month("period").alias("month"), *empty))
+        # Few files a month, and large months in several.
+        out = out.hint("rebalance", "year", "month")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(self.path(table)))
 
-    def read_months(self, table: str) -> DataFrame:
-        """All months of `table` with its explicit schema; empty when absent."""
+    def stored_months(self, table: str) -> DataFrame:
+        """The months `table` has, one row each; reads no column but the partition's."""
+        current = self._read(self.path(table), PARTITIONS)
+        if current is None:
+            return self.spark.createDataFrame([], "period date")
+        return current.distinct().select(F.make_date("year", "month", F.lit(1)).alias("period"))
+
+    def read_months(self, table: str, first: dt.date | None = None,
+                    last: dt.date | None = None) -> DataFrame:
+        """Months of `table` with its explicit schema; empty when absent.
+
+        Only the partitions from `first` to `last` are read, if these are given.
+        """
         schema = TABLE_SCHEMAS[table]
         cols = [f.name for f in schema.fields]
         full = T.StructType(schema.fields + PARTITIONS.fields)
@@ -99,13 +122,25 @@ class Lake:
             return self.spark.createDataFrame([], schema)
         if current is None:
             return legacy.select(*cols)
-        current = current.select(*cols)
+        number = F.col("year") * 12 + F.col("month")
+        if first is not None:
+            current = current.where(number >= first.year * 12 + first.month)
+        if last is not None:
+            current = current.where(number <= last.year * 12 + last.month)
+        current = current.where("period is not null").select(*cols)
         if legacy is None:
             return current
         # Months in the partitioned layout win; the flat layout adds the rest.
         months = current.select("period").distinct()
         return current.unionByName(legacy.join(months, "period", "left_anti").select(*cols))
 
+    def append_listing(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add received landing-listing rows as batch `batch`; all rows received so far."""
+        (rows.select(*SCHEMAS["landed_files"].fieldNames()).withColumn("batch", F.lit(batch))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.path("listing")))
+        return self._read(self.path("listing"), SCHEMAS["landed_files"])
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             df = self.spark.read.schema(schema).parquet(path)
@@ -121,14 +156,15 @@ class Lake:
             return None
         return df.withColumn("period", period_from_name(F.col("_metadata.file_name")))
 
-    def append_quarantine(self, df: DataFrame, batch_id: str) -> None:
-        """Append quarantine rows as batch `batch_id`; replaying a batch replaces it.
+    def append_quarantine(self, df: DataFrame, batch_id: str | None = None) -> None:
+        """Append quarantine rows; replaying a batch replaces it and keeps all others.
 
-        Rows land in their own `batch_id` partition, overwritten dynamically, so
-        a replayed batch never adds duplicates and other batches are kept.
+        Without a `batch_id` each document is its own batch, so checking a document again
+        adds nothing and a correction, which is another document, removes nothing.
         """
         cols = [f.name for f in QUARANTINE_SCHEMA.fields]
-        out = df.select(*cols).withColumn("batch_id", F.lit(batch_id))
+        batch = F.col("arquivo_origem") if batch_id is None else F.lit(batch_id)
+        out = df.select(*cols).withColumn("batch_id", batch)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path("quarantine")))
 

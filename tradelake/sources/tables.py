@@ -60,15 +60,17 @@ class Landing:
     `overrides` replaces named tables with given DataFrames (for instance the
     landing listing as it stood at an earlier time). When `lake` is set, silver
     tables and the publication status are read from that lake instead of being
-    derived from the landed documents, so gold starts from stored silver.
+    derived from the landed documents, so gold starts from stored silver. `months`
+    (one row per month) limits all work to the documents of those months.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None,
-                 lake=None):
+                 lake=None, months: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.overrides = dict(overrides or {})
         self.lake = lake
+        self.months = months
         self._controls: dict[str, DataFrame] = {}
         self._folder: str | None = None
 
@@ -90,6 +92,10 @@ class Landing:
             self._controls[key] = self.spark.read.schema(df.schema).parquet(path)
         return self._controls[key]
 
+    def within(self, months: DataFrame | None, lake=None) -> Landing:
+        """The same landing limited to some months, reading silver from `lake` if given."""
+        return Landing(self.spark, self.root, self.overrides, lake, months)
+
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
@@ -100,7 +106,13 @@ class Landing:
         from pyspark.sql import functions as F
 
         from tradelake.sources.landing import latest_file_per_period
-        eff = self.control("effective_files", lambda: latest_file_per_period(self.landed_files))
+        def build() -> DataFrame:
+            latest = latest_file_per_period(self.landed_files)
+            if self.months is None:
+                return latest
+            return latest.join(F.broadcast(self.months.select("period")), "period", "left_semi")
+
+        eff = self.control("effective_files", build)
         if source is None:
             return eff
         return eff.where(F.col("source") == source).select("file_name", "period")

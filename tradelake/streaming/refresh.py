@@ -22,11 +22,12 @@ def refresh_batch(root: str, lake_root: str):
     """The per-batch job: rebuild the months a batch of listing rows touches."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landing = Landing(spark, root)
         lake = Lake(spark, lake_root)
+        # What counts is the listing received so far, not what the landing root shows now.
+        received = lake.append_listing(batch, batch_id)
+        landing = Landing(spark, root, {"landed_files": received})
         months = _stored_months(landing, touched_months(batch))
-        # Quarantine rows of a replayed batch replace their earlier copy.
-        publish_silver(landing, lake, months, batch_id=f"stream-{batch_id}")
+        publish_silver(landing, lake, months)
         build_gold(landing, lake, months)
     return run
 
