@@ -1,10 +1,11 @@
 """Bronze documents: whole JSON documents, raw binaries and spreadsheet workbooks.
 
-A landed JSON document is read whole (one row per file) and parsed into a
-VARIANT, which keeps the difference between the number 1.5 and the text "1.5".
+A landed JSON document is read whole (one row per file) as a map of its members.
 A corrupt document parses to null and counts as missing. Documents are then
-exploded into one row per list element and repartitioned, since a single
-document is read by one task. Raw report and workbook files are archived as
+exploded into one row per list element, each a VARIANT, which keeps the difference
+between the number 1.5 and the text "1.5"; its size limit so holds for an element
+and not for a document. Elements can be repartitioned, since a single document is
+read by one task. Raw report and workbook files are archived as
 Parquet rows of (path, modification time, length, bytes).
 """
 
@@ -26,19 +27,30 @@ _BARE_NAN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,\]\}])"
 
 
 def read_json_documents(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
-    """One row per JSON file under `path`: (file_name, modification_time, doc VARIANT).
+    """One row per JSON file under `path`: (file_name, modification_time, doc).
 
-    Files that are not valid UTF-8 JSON documents are dropped (counted as missing).
+    ``doc`` maps the names of the document's members to their JSON texts. Files that do not
+    hold a valid JSON object are dropped (counted as missing).
     """
     raw = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
            .option("recursiveFileLookup", True).text(path))
-    text = F.regexp_replace(F.col("value"), _BARE_NAN, "$1null")
+    text = F.when(F.col("value").contains("NaN"), F.regexp_replace("value", _BARE_NAN, "$1null")).otherwise(
+        F.col("value"))
     docs = raw.select(F.col("_metadata.file_name").alias("file_name"),
                       F.col("_metadata.file_modification_time").alias("modification_time"),
-                      F.try_parse_json(text).alias("doc"))
+                      F.from_json(text, "map<string,string>").alias("doc"))
     return docs.where(F.col("doc").isNotNull())
 
 
+def _elements(text: Column) -> Column:
+    """The elements of a JSON list; null for text that is no list.
+
+    A list that cannot be read is an error, since its document is not corrupt.
+    """
+    unread = F.raise_error(F.lit("a JSON list holds an element that is too large or malformed"))
+    return F.when(text.startswith("["), F.coalesce(F.from_json(text, "array<variant>"), unread))
+
+
 def _literal(element: Column, key: str) -> Column:
     """The JSON literal text of `key` in an object element; SQL NULL when absent."""
     return F.to_json(F.try_variant_get(element, f"$.{key}", "variant"))
@@ -50,14 +62,14 @@ def trade_document_items(docs: DataFrame, partitions: int | None = None) -> Data
     A flow's records are `data.list` or `data` itself; each element keeps its
     list position and whether it is an object. Measures stay JSON literals.
     """
-    flows = docs.select("file_name", F.explode(
-        F.try_variant_get("doc", "$", "map<string,variant>")).alias("flow", "v"))
-    records = F.coalesce(F.try_variant_get("v", "$.data.list", "array<variant>"),
-                         F.try_variant_get("v", "$.data", "array<variant>"))
-    items = flows.select("file_name", "flow", F.posexplode(records).alias("item_idx", "e"))
+    flows = docs.select("file_name", F.explode("doc").alias("flow", "v")).select(
+        "file_name", "flow", F.from_json("v", "map<string,string>")["data"].alias("data"))
+    listed = F.when(F.col("data").startswith("{"), F.from_json("data", "map<string,string>")["list"])
+    items = flows.select("file_name", "flow", F.posexplode(
+        _elements(F.coalesce(listed, "data"))).alias("item_idx", "e"))
     if partitions:
         items = items.repartition(partitions, "file_name", "item_idx")
-    is_object = F.schema_of_variant("e").startswith("OBJECT")
+    is_object = F.coalesce(F.schema_of_variant("e").startswith("OBJECT"), F.lit(False))
 
     def text(key):
         return F.when(is_object, F.try_variant_get("e", f"$.{key}", "string"))
@@ -75,8 +87,7 @@ def trade_document_items(docs: DataFrame, partitions: int | None = None) -> Data
 
 def quote_document_items(docs: DataFrame) -> DataFrame:
     """Elements of the `value` list of quote documents, as landed quote rows."""
-    items = docs.select("file_name", F.posexplode(
-        F.try_variant_get("doc", "$.value", "array<variant>")).alias("item_idx", "e"))
+    items = docs.select("file_name", F.posexplode(_elements(F.col("doc")["value"])).alias("item_idx", "e"))
     return items.select(
         "file_name", F.col("item_idx").cast("int").alias("item_idx"),
         F.try_variant_get("e", "$.dataHoraCotacao", "string").alias("data_hora_cotacao"),
