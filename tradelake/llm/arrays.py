@@ -55,9 +55,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))  # a new array, which the next steps change in place
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for integers much faster than the hashing of np.unique."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
 
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -82,9 +93,14 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     return sums
 
 
-def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of bytes that depends on its content only."""
-    return mix((sums[ends] - sums[starts]) * _powers(len(sums))[1][starts])
+def span_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A hash of each span of bytes that depends on its content only.
+
+    Slices in place of arrays name evenly moving spans without looking each one up.
+    """
+    spans = sums[ends] - sums[starts]
+    spans *= _powers(len(sums))[1][:len(sums)][starts]
+    return mix(spans)
 
 
 def runs(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.arrays import (IS_SPACE, LOWER, blocks, mix, prefix_sums, ranges, runs,
+from tradelake.llm.arrays import (IS_SPACE, LOWER, blocks, distinct, mix, prefix_sums, ranges, runs,
                                   span_hashes, text_bytes)
 from tradelake.llm.components import connected_components, local_components, meeting_cells
 from tradelake.session import stored
@@ -44,7 +44,7 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     sets = []
     for low, high in zip(rows[:-1].tolist(), rows[1:].tolist()):
         used = min(width, high - low)
-        sets.append(np.unique(levels[used - 1][low: high - used + 1]) if used else words[:0])
+        sets.append(distinct(levels[used - 1][low: high - used + 1]) if used else words[:0])
     return sets
 
 

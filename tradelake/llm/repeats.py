@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.arrays import (mix, prefix_sums, ranges, span_hashes, text_bytes)
+from tradelake.llm.arrays import distinct, prefix_sums, ranges, span_hashes, text_bytes
 
 LENGTH = 50
 SEED = 20
@@ -94,8 +94,7 @@ def names(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     starts = ranges(bounds[:-1], np.maximum(sizes - LENGTH + 1, 0))
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
-    at = np.arange(len(data) - SEED + 1)
-    least = span_hashes(prefix_sums(data), at, at + SEED)
+    least = span_hashes(prefix_sums(data), slice(None, -SEED), slice(SEED, None))
     width, want = 1, LENGTH - SEED + 1
     while width < want:  # the smallest of ever more neighbouring hashes
         step = min(width, want - width)
@@ -133,7 +132,7 @@ def shard_names(key: str, bits: int):
     def run(table: pa.Table) -> pa.Table:
         shard = Shard(table, key)
         name = names(shard.data, shard.bounds)[1]
-        found = np.unique(name[changes(name)]) if len(name) else name
+        found = distinct(name[changes(name)])
         bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
         cuts = np.flatnonzero(changes(bucket)) if len(found) else np.zeros(0, np.int64)
         short = (found >> np.uint64(32 - bits)).astype(np.uint32)
@@ -145,9 +144,9 @@ def shard_names(key: str, bits: int):
 
 def shared_names(table: pa.Table) -> pa.Table:
     """Of each shard's names in a bucket, those that another shard has too."""
-    lists = [np.unique(np.frombuffer(x, np.uint32)) for x in table["names"].to_pylist()]
+    lists = [distinct(np.frombuffer(x, np.uint32)) for x in table["names"].to_pylist()]
     every = np.sort(np.concatenate(lists))
-    twice = np.unique(every[1:][every[1:] == every[:-1]])
+    twice = distinct(every[1:][every[1:] == every[:-1]])
     kept = [x[np.isin(x, twice, assume_unique=True)] for x in lists]
     return pa.table({"bucket": table["bucket"], "shard": table["shard"], "names": blobs(kept)})
 
