@@ -29,17 +29,18 @@ def cut(text: str) -> list[str]:
 class SegmentTree:
     """Characters and tokens of a document's segments, with their sums in a binary tree.
 
-    No token reaches over white space, so segments are encoded on their own. ``encoded``
+    No token reaches over white space, so segments are encoded on their own. Edits leave the
+    segments they touch ``stale``, without tokens, until ``recount`` encodes them. ``encoded``
     counts the characters that were encoded since the tree was built.
     """
 
     def __init__(self, text: str, count, tokens: list[int] | None = None):
-        self.count, self.encoded = count, 0
-        self._build(cut(text), tokens)
+        self.encoded, self.stale = 0, set()
+        parts = cut(text)
+        self._build(parts, tokens if tokens and len(tokens) == len(parts) else count(parts))
 
-    def _build(self, parts: list[str], tokens: list[int] | None = None) -> None:
+    def _build(self, parts: list[str], tokens: list[int]) -> None:
         self.parts = parts
-        tokens = tokens if tokens and len(tokens) == len(parts) else self.count(parts)
         self.first = 1 << (len(parts) - 1).bit_length()
         self.sums = [(0, 0)] * (2 * self.first)
         for i, (part, n) in enumerate(zip(parts, tokens)):
@@ -51,6 +52,15 @@ class SegmentTree:
         (a, m), (b, n) = self.sums[2 * node], self.sums[2 * node + 1]
         self.sums[node] = (a + b, m + n)
 
+    def _change(self, leaves: dict[int, tuple[int, int]]) -> None:
+        """Set some leaves' sums and update those above them."""
+        for leaf, sums in leaves.items():
+            self.sums[self.first + leaf] = sums
+        changed = {self.first + leaf for leaf in leaves}
+        while changed := {node // 2 for node in changed if node > 1}:
+            for node in changed:
+                self._add_up(node)
+
     @property
     def tokens(self) -> int:
         return self.sums[1][1]
@@ -84,21 +94,29 @@ class SegmentTree:
             high += 1
             merged += self.parts[high]
         # A segment that does not end in white space before this one does not occur.
-        self.encoded += len(merged)
         if len(merged) > 4 * LEAF_CHARS:
             known = self.leaf_tokens()
             new = cut(merged)
+            moved = len(new) - (high - low + 1)
+            self.stale = {i if i < low else i + moved for i in self.stale if not low <= i <= high}
+            self.stale |= set(range(low, low + len(new)))
             self._build([*self.parts[:low], *new, *self.parts[high + 1:]],
-                        [*known[:low], *self.count(new), *known[high + 1:]])
+                        [*known[:low], *[0] * len(new), *known[high + 1:]])
             return
+        touched = range(low, high + 1)
         self.parts[low: high + 1] = [merged, *[""] * (high - low)]
-        changed = {self.first + i for i in range(low, high + 1)}
-        for node in changed:
-            self.sums[node] = (0, 0)
-        self.sums[self.first + low] = (len(merged), self.count([merged])[0])
-        while changed := {node // 2 for node in changed if node > 1}:
-            for node in changed:
-                self._add_up(node)
+        self._change({i: (len(self.parts[i]), 0) for i in touched})
+        self.stale = self.stale - set(touched) | {low}
+
+
+def recount(trees: list[SegmentTree], count) -> None:
+    """Encode the stale segments of all trees in one go and update the sums above them."""
+    stale = [sorted(tree.stale) for tree in trees]
+    tokens = iter(count([tree.parts[i] for tree, leaves in zip(trees, stale) for i in leaves]))
+    for tree, leaves in zip(trees, stale):
+        tree.encoded += sum(len(tree.parts[i]) for i in leaves)
+        tree._change({i: (len(tree.parts[i]), next(tokens)) for i in leaves})
+        tree.stale = set()
 
 
 def count_edited(revisions: DataFrame, tokenizer_path: str, key: str = "doc_id") -> DataFrame:
@@ -127,16 +145,16 @@ def count_edited(revisions: DataFrame, tokenizer_path: str, key: str = "doc_id")
                 parts = [cut(t) for t in texts]
                 counts = iter(count([p for doc in parts for p in doc]))
                 leaves = [[next(counts) for _ in doc] for doc in parts]
-            rows = []
-            for text, tokens, edits in zip(texts, leaves, block.column("edits").to_pylist()):
-                tree = SegmentTree(text, count, tokens)
-                before = tree.tokens
+            trees = [SegmentTree(text, count, tokens) for text, tokens in zip(texts, leaves)]
+            before = [tree.tokens for tree in trees]
+            for tree, edits in zip(trees, block.column("edits").to_pylist()):
                 for e in edits or []:
                     if e and e["start"] is not None and e["stop"] is not None:
                         tree.edit(e["start"], e["stop"], e["text"] or "")
-                after = tree.text()
-                rows.append((before, tree.tokens, tree.encoded, after,
-                             tree.leaf_tokens() if tree.parts == cut(after) else None))
+            recount(trees, count)
+            after = [tree.text() for tree in trees]
+            rows = [(n, tree.tokens, tree.encoded, text, tree.leaf_tokens() if tree.parts == cut(text) else None)
+                    for n, tree, text in zip(before, trees, after)]
             columns = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [block.column(key), *(pa.array(c, t) for c, t in zip(columns, (
