@@ -111,10 +111,14 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The documents of one shard, in the order of their keys; null keys come last."""
+    """The documents of one shard, in the order of their keys and texts; null keys come last.
+
+    Rows equal in both have the same bytes, so a position in ``data`` means the same document
+    whenever the shard is read.
+    """
 
     def __init__(self, table: pa.Table, key: str):
-        table = table.sort_by(key)
+        table = table.sort_by([(key, "ascending"), ("text", "ascending")])
         self.table, self.number = table, table["shard"][0].as_py()
         self.data, self.bounds = text_bytes(table["text"].combine_chunks())
         keys = table[key].combine_chunks()
@@ -155,8 +159,8 @@ def shard_repeats(key: str, bits: int):
     """Find the repeats inside a shard, and cut out what other shards may have earlier.
 
     Returns rows (bucket, shard, docs, starts, sizes, text). Rows without text are repeats
-    already found: ``sizes`` bytes from ``starts`` on. In the others each piece of text is
-    a run of strings with one name.
+    already found: ``sizes`` bytes from ``starts`` on, counted in the whole shard. In the
+    others each piece of text is a run of strings with one name, and ``docs`` has its key.
     """
 
     def run(texts: pa.Table, shared: pa.Table) -> pa.Table:
@@ -200,7 +204,7 @@ def shard_repeats(key: str, bits: int):
         for kind, at in enumerate(rows):
             if not len(at):
                 continue
-            new = np.flatnonzero(changes(starts[at] - np.arange(len(at)), *([name[at]] if kind else [doc[at]])))
+            new = np.flatnonzero(changes(starts[at] - np.arange(len(at)), *([name[at]] if kind else [])))
             sizes = np.diff(np.append(new, len(at))) + LENGTH - 1
             begin = at[new]
             bucket = (name[begin] >> np.uint64(64 - bits)).astype(np.int64) if kind \
@@ -212,8 +216,8 @@ def shard_repeats(key: str, bits: int):
                 own = begin[low:high]
                 out["bucket"].append(int(bucket[low]))
                 out["shard"].append(shard.number)
-                out["docs"].append(shard.order[doc[own]].tobytes())
-                out["starts"].append((starts[own] - shard.bounds[doc[own]]).tobytes())
+                out["docs"].append(shard.order[doc[own]].tobytes() if kind else b"")
+                out["starts"].append(starts[own].tobytes())
                 out["sizes"].append(sizes[low:high].tobytes())
                 out["text"].append(shard.data[ranges(starts[own], sizes[low:high])].tobytes() if kind else b"")
         return pa.table([pa.array(out[c], t) for c, t in zip(columns, PIECES.types)], names=columns)
@@ -247,11 +251,11 @@ def merged_repeats(table: pa.Table) -> pa.Table:
         if len(hit):
             sizes = np.frombuffer(r["sizes"], np.int64)
             start = ranges(np.frombuffer(r["starts"], np.int64), sizes - LENGTH + 1)[hit]
-            new = np.flatnonzero(changes(start - np.arange(len(hit)), own[hit]))
-            out.append({"shard": r["shard"], "docs": own[hit][new].tobytes(), "starts": start[new].tobytes(),
+            new = np.flatnonzero(changes(start - np.arange(len(hit))))
+            out.append({"shard": r["shard"], "starts": start[new].tobytes(),
                         "sizes": (np.diff(np.append(new, len(hit))) + LENGTH - 1).tobytes()})
     return pa.table({"shard": pa.array([r["shard"] for r in out], pa.int64()),
-                     **{c: pa.array([r[c] for r in out], pa.binary()) for c in ("docs", "starts", "sizes")}})
+                     **{c: pa.array([r[c] for r in out], pa.binary()) for c in ("starts", "sizes")}})
 
 
 def remaining(key: str):
@@ -265,15 +269,9 @@ def remaining(key: str):
         shard = Shard(texts, key)
         edges = np.zeros(len(shard.data) + 1, np.int64)
         for r in found.to_pylist():
-            docs, starts, sizes = (np.frombuffer(r[c], np.int64) for c in ("docs", "starts", "sizes"))
-            low, high = (np.searchsorted(shard.order, docs, side) for side in ("left", "right"))
-            # A key that several rows share removes the same bytes from the rows that have them.
-            rows = ranges(low, high - low)
-            begin = shard.bounds[rows] + np.repeat(starts, high - low)
-            end = np.minimum(begin + np.repeat(sizes, high - low), shard.bounds[rows + 1])
-            begin = np.minimum(begin, end)
-            np.add.at(edges, begin, 1)
-            np.add.at(edges, end, -1)
+            starts, sizes = (np.frombuffer(r[c], np.int64) for c in ("starts", "sizes"))
+            np.add.at(edges, starts, 1)
+            np.add.at(edges, starts + sizes, -1)
         gone = np.cumsum(edges[:-1]) > 0
         count = np.concatenate([[0], np.cumsum(gone)])
         head = gone.copy()
@@ -296,15 +294,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Texts are whole, as UTF-8; strings are judged on the input and never cross documents.
     Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept``
     (the remaining bytes) and ``rest`` (a struct of all other columns). Null text is empty. A
-    null key counts as the largest. Rows with the same key do not remove each other's text.
-    The key is a whole number.
+    null key counts as the largest. Rows with the same key, or with none, do not remove each
+    other's text. The key is a whole number. ``docs`` is read several times and must have the
+    same rows each time.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (key, "text")]
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-total // SHARD_BYTES))
     bits = min(24, max(3, int(count - 1).bit_length()))
     shards = docs.select(F.col(key).cast("long").alias(key), "text", F.struct(F.lit(0).alias("_"), *others).alias("rest"),
-                         F.pmod(F.xxhash64(key), F.lit(count)).alias("shard")).repartition(count, "shard")
+                         F.pmod(F.xxhash64(key, "text"), F.lit(count)).alias("shard")).repartition(count, "shard")
     by_shard = shards.groupBy("shard")
     listed = by_shard.applyInArrow(shard_names(key, bits), "bucket long, shard long, names binary")
     shared = listed.groupBy("bucket").applyInArrow(shared_names, "bucket long, shard long, names binary")
@@ -312,7 +311,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         shard_repeats(key, bits),
         "bucket long, shard long, docs binary, starts binary, sizes binary, text binary")
     repeats = pieces.groupBy("bucket").applyInArrow(
-        merged_repeats, "shard long, docs binary, starts binary, sizes binary")
+        merged_repeats, "shard long, starts binary, sizes binary")
     schema = T.StructType([
         T.StructField(key, T.LongType()), T.StructField("n_bytes", T.LongType()),
         T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
