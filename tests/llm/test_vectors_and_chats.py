@@ -60,6 +60,29 @@ def test_tool_calls(spark):
     assert set(got["e"].problems) == {"no result", "missing text", "unexpected z", "wrong type of n"}
 
 
+def test_tool_calls_that_share_an_identifier(spark):
+    """A made-up chat: a is called five times, twice alike and once without a result; z is never called."""
+    calls = spark.createDataFrame(
+        [("k", t, "a", "find", f'{{"n":{n}}}', u) for t, n, u in
+         [(1, 1, None), (1, 1, None), (3, 2, None), (5, 3, "a"), (5, 4, None)]] + [("k", 4, "b", "find", '{"n":5}', "a")],
+        "chat string, turn long, call_id string, name string, arguments string, uses string")
+    results = spark.createDataFrame(
+        [("k", 2, "a", "one"), ("k", 6, "a", "three"), ("k", 7, "a", "four"), ("k", 5, "b", "five"),
+         ("k", 5, "b", "more"), ("k", 2, "z", "lost"), ("k", 2, "z", "lost")],
+        "chat string, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("find", "n", "integer", True)], "name string, parameter string, type string, required boolean")
+    got = format_tool_calls(calls, results, tools).collect()
+    call = '{{"arguments":{{"n":{}}},"id":"{}","name":"find"{}}}'.format
+    position = {r.message: r.position for r in got}
+    assert {r.message: r.problems for r in got} == {
+        call(1, "a", ',"result":"one"'): [], call(2, "a", ""): ["no result"], call(3, "a", ',"result":"three"'): [],
+        call(4, "a", ',"result":"four"'): [], call(5, "b", ',"result":"five"'): [],
+        '{"id":"b","result":"more"}': ["no call"], '{"id":"z","result":"lost"}': ["no call"]}
+    assert len(got) == 7
+    assert position[call(2, "a", "")] < position[call(5, "b", ',"result":"five"')]
+    assert position[call(2, "a", "")] < position[call(3, "a", ',"result":"three"')]
+
+
 def test_suffix_array_and_common_prefixes():
     text = np.frombuffer(b"banana bandana banana bandana band", np.uint8)
     order, new = repeats.suffix_array(text, 8)
