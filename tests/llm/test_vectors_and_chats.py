@@ -42,6 +42,25 @@ def test_nearest_recall(spark):
     assert forest.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_finds_all_there_are(spark):
+    """Made-up vectors: few, and many of which half are copies of one."""
+    random = np.random.default_rng(4)
+    few = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(random.normal(size=(12, 8)))],
+                                "vec_id long, embedding array<double>")
+    found = forest.nearest(few, F.lit(True), k=11).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [11] * 12
+    x = random.normal(size=(2000, 8))
+    x[1000:] = x[1000] / 10
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = forest.nearest(frame, F.col("vec_id") < 50, k=5).collect()
+    hits = 0
+    for q in range(50):
+        distance = np.linalg.norm(x - x[q], axis=1)
+        distance[q] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.lexsort((np.arange(2000), distance))[:5].tolist()))
+    assert hits >= 0.95 * 250
+
+
 def test_tool_calls(spark):
     """A made-up chat: b needs a, c and d need each other, e breaks its schema."""
     calls = spark.createDataFrame([

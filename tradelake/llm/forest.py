@@ -2,8 +2,8 @@
 
 The trees are fitted on a bounded sample and sent to every task; every row is then filed
 under its leaf of each tree. A search walks all trees through one priority queue, best
-margin first, until the leaves it has opened hold the wanted share of the rows. The rows in
-these leaves are ranked by their exact distance.
+margin first, until the leaves it has opened hold the wanted share of the distinct vectors and
+enough rows. The rows in these leaves are ranked by their exact distance.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tradelake.session import stored
 SAMPLE_ROWS = 16_384
 TREES = 4
 LEAF_ROWS = 64  # of the sample
-SHARE = 1.4  # rows opened over all trees, counted with repeats, as a share of all rows
+SHARE = 1.4  # distinct vectors opened, summed over all trees, as a share of all
 BLOCK_ROWS = 4096
 
 
@@ -86,12 +86,17 @@ def grow(sample: np.ndarray, seed: int) -> Tree:
     return Tree(np.array(normals), np.array(offsets), np.array(children), np.array(shares))
 
 
-def search(forest: list[Tree], query: np.ndarray, share: float) -> list[tuple[int, int]]:
-    """The (tree, leaf) pairs to open for a query, nearest to its side of the splits first."""
+def search(forest: list[Tree], query: np.ndarray, share: float, counts: list[np.ndarray],
+           least: int) -> list[tuple[int, int]]:
+    """The (tree, leaf) pairs to open for a query, nearest to its side of the splits first.
+
+    ``counts`` has the rows of every leaf. Leaves of one tree have no row in common, so the
+    search goes on until those of some tree hold ``least`` rows, or all leaves are open.
+    """
     margins = [tree.normals @ query - tree.offsets for tree in forest]
     queue = [(-np.inf, t, 0) for t in range(len(forest))]
-    opened, held = [], 0.0
-    while queue and held < share:
+    opened, held, rows = [], 0.0, [0] * len(forest)
+    while queue and (held < share or max(rows) < least):
         bound, t, node = heapq.heappop(queue)
         tree = forest[t]
         while node >= 0:  # go down on the query's side and keep the other side for later
@@ -101,22 +106,23 @@ def search(forest: list[Tree], query: np.ndarray, share: float) -> list[tuple[in
             node = int(tree.children[node, near])
         opened.append((t, ~node))
         held += tree.shares[~node]
+        rows[t] += counts[t][~node]
     return opened
 
 
-def _filed(forest, vector: str, key: str, share: float | None):
-    """File rows under their leaf of each tree, or (with a share) under all leaves to open."""
+def _filed(forest, vector: str, key: str, *wanted):
+    """File rows under their leaf of each tree, or under all leaves that ``search`` opens for them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = matrix(batch.column(vector))
             if not len(rows):
                 continue
-            if share is None:
+            if not wanted:
                 leaves = [(np.arange(len(rows)), np.full(len(rows), t), tree.leaves(rows))
                           for t, tree in enumerate(forest.value)]
             else:
-                opened = [np.array(search(forest.value, row, share)).T for row in rows]
+                opened = [np.array(search(forest.value, row, *wanted)).T for row in rows]
                 leaves = [(np.full(len(o[0]), i), *o) for i, o in enumerate(opened)]
             at, tree, leaf = map(np.concatenate, zip(*leaves))
             yield pa.RecordBatch.from_arrays(
@@ -157,9 +163,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = SHA
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance of
     the stored vectors in double precision; ties go to the smaller key. Vectors that are null
     or zero, or hold a null or non-finite component, and rows with a null key take no part.
-    Vectors have one length. Repeated rows count once. The forest is fitted on the
-    ``SAMPLE_ROWS`` rows with the smallest key hashes; every row is filed. Vectors without
-    structure need a large ``share``; clustered ones far less.
+    Vectors have one length. Repeated rows count once. The forest is fitted on the distinct
+    vectors of the ``SAMPLE_ROWS`` rows with the smallest key hashes; every row is filed. Vectors
+    without structure need a large ``share``; clustered ones far less. Fewer than k neighbours are
+    returned only if there are no more.
     """
     spark = vectors.sparkSession
     rows = vectors.where(usable(vector) & F.col(key).isNotNull()).select(
@@ -168,13 +175,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, share: float = SHA
     schema = "query_id long, rank int, vec_id long, score double"
     if not len(sample):
         return spark.createDataFrame([], schema)
-    forest = spark.sparkContext.broadcast([grow(matrix(sample[vector]), t) for t in range(TREES)])
+    sample = matrix(sample[vector])
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+    trees = [grow(sample, t) for t in range(TREES)]
+    forest = spark.sparkContext.broadcast(trees)
     filed_schema = f"tree int, leaf int, id long, vector {rows.schema[vector].dataType.simpleString()}"
-    filed = rows.mapInArrow(_filed(forest, vector, key, None), filed_schema)
-    asked = rows.where(queries).mapInArrow(_filed(forest, vector, key, share), filed_schema)
+    filed = rows.mapInArrow(_filed(forest, vector, key), filed_schema)
     # A leaf with many rows (copies of one vector) is cut into blocks; queries go to all.
     sizes = stored(filed.groupBy("tree", "leaf").agg(
-        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "leaves")
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.countDistinct("id").alias("n")), "leaves")
+    counts = [np.zeros(len(tree.shares), np.int64) for tree in trees]
+    for leaf in sizes.collect():  # as many as the sample gives, whatever the number of rows
+        counts[leaf["tree"]][leaf["leaf"]] = leaf["n"]
+    sizes = sizes.drop("n")
+    asked = rows.where(queries).mapInArrow(_filed(forest, vector, key, share, counts, k + 1), filed_schema)
     cell, columns = ["tree", "leaf", "block"], ["tree", "leaf", "block", "id", "vector"]
     filed = filed.join(sizes, ["tree", "leaf"]).selectExpr(
         "tree", "leaf", "cast(pmod(xxhash64(id), blocks) as int) as block", "id", "vector").toDF(*columns)
