@@ -1,8 +1,8 @@
 """Near-duplicate documents by an inverted join on the coordinates of MinHash signatures.
 
 Every distinct shingle set is posted under its (coordinate, value) pairs. Two sets of the
-wanted similarity agree in at least ``MATCHES`` of ``COORDINATES`` values, so both are posted
-under one of their rarest values even when the most frequent ``MATCHES - 1`` are skipped.
+wanted similarity agree in at least ``matches`` of ``COORDINATES`` values, so both are posted
+under one of their rarest values even when the most frequent ``matches - 1`` are skipped.
 Documents that share a posting are compared by counting equal coordinates; what stays above
 the threshold is confirmed on the full sets.
 """
@@ -10,6 +10,7 @@ the threshold is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,21 @@ from tradelake.llm.components import connected_components, local_components, mee
 from tradelake.session import stored
 
 COORDINATES = 64
-MATCHES = 32  # a pair of similarity 0.8 has fewer equal coordinates once in ten million times
+MISSED = 2e-8  # of the pairs at the wanted similarity, those with fewer equal coordinates
 FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 FOLD = np.uint64(0xD6E8FEB86659FD93)
 
 
+def least_matches(percent: int) -> int:
+    """The coordinates in which all but ``MISSED`` of the pairs of a similarity agree."""
+    p = percent / 100
+    chances = [comb(COORDINATES, i) * p ** i * (1 - p) ** (COORDINATES - i) for i in range(COORDINATES)]
+    matches = int((np.cumsum(chances) <= MISSED).sum())
+    if not matches:
+        raise ValueError(f"sets that are {percent} percent similar may have no equal coordinate")
+    return matches
+
+
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words as sorted 64-bit hashes.
 
@@ -83,8 +94,8 @@ def sketch(docs: DataFrame, key: str, width: int) -> DataFrame:
     return docs.select(key, "text").mapInArrow(run, schema)
 
 
-def candidate_groups(classes: DataFrame) -> DataFrame:
-    """(doc, hub): any two documents that can agree in MATCHES coordinates share a hub.
+def candidate_groups(classes: DataFrame, matches: int) -> DataFrame:
+    """(doc, hub): any two documents that can agree in ``matches`` coordinates share a hub.
 
     Documents posted under one value are grouped under the one of them whose values are the
     most frequent, so the many values that a family of near copies shares name few hubs.
@@ -95,9 +106,9 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
     kept = (posts.join(common, "value").groupBy("doc")
             .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("posts"),
                  F.sum("n").alias("weight"))
-            .where(F.size("posts") >= MATCHES))
+            .where(F.size("posts") >= matches))
     rare = kept.select("doc", "weight", F.explode(
-        F.expr(f"slice(posts, 1, size(posts) - {MATCHES - 1}).value")).alias("value"))
+        F.expr(f"slice(posts, 1, size(posts) - {matches - 1}).value")).alias("value"))
     rare = stored(rare, "postings")
     hubs = rare.groupBy("value").agg(F.max(F.struct("weight", "doc")).alias("hub"),
                                      F.count("*").alias("n")).where("n > 1")
@@ -109,13 +120,17 @@ def _links(doc: np.ndarray, labels: np.ndarray) -> pa.Table:
     return pa.table({"a": doc[rows], "b": doc[labels[rows]]})
 
 
-def matching_signatures(cell: pa.Table) -> pa.Table:
+def matching_signatures(matches: int):
     """Links that connect the documents of a cell that agree in enough coordinates."""
-    doc = cell["doc"].to_numpy()
-    rows = np.ascontiguousarray(cell["signature"].combine_chunks().flatten().to_numpy()
-                                .reshape(-1, COORDINATES))
-    return _links(doc, local_components(
-        len(doc), lambda i, others: (rows[others] == rows[i]).sum(1) >= MATCHES))
+
+    def run(cell: pa.Table) -> pa.Table:
+        doc = cell["doc"].to_numpy()
+        rows = np.ascontiguousarray(cell["signature"].combine_chunks().flatten().to_numpy()
+                                    .reshape(-1, COORDINATES))
+        return _links(doc, local_components(
+            len(doc), lambda i, others: (rows[others] == rows[i]).sum(1) >= matches))
+
+    return run
 
 
 def similar_sets(percent: int):
@@ -154,8 +169,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     smallest key reachable over links) and ``kept`` (whether that is the document itself).
     Equal sets are compared once. Null, empty and blank texts have no shingles and are their
     own components, and so are rows with a null key; repeated rows share a component; other
-    columns are ignored. The key is a whole number.
+    columns are ignored. The key is a whole number. A ``percent`` so low that similar sets can
+    have nothing in common in their signatures (below 25) is an error.
     """
+    matches = least_matches(percent)
     sketches = stored(sketch(docs, key, width), "sketches")
     sets = ["n_shingles", "print_a", "print_b"]
     classes = stored(sketches.where(F.col(key).isNotNull() & (F.col("n_shingles") > 0)).groupBy(*sets)
@@ -163,10 +180,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                      .select(*sets, F.col(f"m.{key}").cast("long").alias("doc"), "m.signature"), "classes")
 
     link = "a long, b long"
-    groups = stored(candidate_groups(classes), "groups")
+    groups = stored(candidate_groups(classes, matches), "groups")
     cells = meeting_cells(groups, "hub", "doc").join(classes.select("doc", "signature"), "doc")
     matched = cells.select("hub", "low", "high", "doc", "signature").groupBy(
-        "hub", "low", "high").applyInArrow(matching_signatures, link)
+        "hub", "low", "high").applyInArrow(matching_signatures(matches), link)
     families = stored(connected_components(matched), "families").withColumnsRenamed(
         {"item": "doc", "component": "family"})
 
