@@ -27,8 +27,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A character that lost some of its bytes goes with them.
     """
-    left = repeats.remove_repeats(docs).where("n_bytes = 0 or n_removed < n_bytes")
-    text = F.expr("replace(make_valid_utf8(cast(kept as string)), '\\ufffd', '')")
+    left = repeats.remove_repeats(docs, characters=True).where("n_bytes = 0 or n_removed < n_bytes")
+    text = F.expr("make_valid_utf8(cast(kept as string))")
     new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
     return left.select(*[new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
 

@@ -258,8 +258,8 @@ def merged_repeats(table: pa.Table) -> pa.Table:
                      **{c: pa.array([r[c] for r in out], pa.binary()) for c in ("starts", "sizes")}})
 
 
-def remaining(key: str):
-    """Take the found bytes out of a shard's documents."""
+def remaining(key: str, characters: bool):
+    """Take the found bytes out of a shard's documents, or all characters with such bytes."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not len(texts):
@@ -273,6 +273,11 @@ def remaining(key: str):
             np.add.at(edges, starts, 1)
             np.add.at(edges, starts + sizes, -1)
         gone = np.cumsum(edges[:-1]) > 0
+        if characters and len(gone):
+            first = (shard.data & 0xC0) != 0x80
+            first[shard.bounds[:-1][np.diff(shard.bounds) > 0]] = True
+            first = np.flatnonzero(first)
+            gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(gone))))
         count = np.concatenate([[0], np.cumsum(gone)])
         head = gone.copy()
         head[1:] &= ~gone[:-1]
@@ -288,7 +293,7 @@ def remaining(key: str):
     return run
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", characters: bool = False) -> DataFrame:
     """Remove each byte covered by a 50-byte string that a document with a smaller key has.
 
     Texts are whole, as UTF-8; strings are judged on the input and never cross documents.
@@ -296,7 +301,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     (the remaining bytes) and ``rest`` (a struct of all other columns). Null text is empty. A
     null key counts as the largest. Rows with the same key, or with none, do not remove each
     other's text. The key is a whole number. ``docs`` is read several times and must have the
-    same rows each time.
+    same rows each time. With ``characters``, one that loses a byte is removed whole.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (key, "text")]
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -316,4 +321,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         T.StructField(key, T.LongType()), T.StructField("n_bytes", T.LongType()),
         T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
         T.StructField("kept", T.BinaryType()), T.StructField("rest", shards.schema["rest"].dataType)])
-    return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(remaining(key), schema)
+    return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(remaining(key, characters), schema)
