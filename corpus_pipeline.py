@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm import near_duplicates, packing, quality, repeats, secrets
@@ -10,10 +10,21 @@ from tradelake.llm.queries import documents, tokenizer_file
 from tradelake.session import run_folder, stored
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The text and, in ``rest``, all other columns, which no column of an operator can replace."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def unpacked(frame: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The columns of the documents again: ``text``, the new ones and the others from ``rest``."""
+    new["text"] = F.col("text")
+    return frame.select(*[new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     weights = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.classify(docs, weights).where("predicted = 1").select(*docs.columns)
+    return unpacked(quality.classify(packed(docs), weights).where("predicted = 1"), docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,16 +39,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A character that lost some of its bytes goes with them.
     """
     left = repeats.remove_repeats(docs, characters=True).where("n_bytes = 0 or n_removed < n_bytes")
-    text = F.expr("make_valid_utf8(cast(kept as string))")
-    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
-    return left.select(*[new.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
+    left = left.withColumn("text", F.expr("make_valid_utf8(cast(kept as string))"))
+    return unpacked(left, docs.columns, doc_id=F.col("doc_id"), n_chars=F.length("text").cast("long"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret."""
-    found = secrets.scan_versions(docs, run_folder(spark, "ledger"))
+    found = secrets.scan_versions(packed(docs), run_folder(spark, "ledger"))
     clean = found.withColumn("text", secrets.redact(F.coalesce("text", F.lit("")), "spans"))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return unpacked(clean, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
