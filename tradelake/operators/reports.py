@@ -22,6 +22,11 @@ def _period(df: DataFrame) -> F.Column:
     return F.make_date(F.col("ano").try_cast("int"), month_number(F.col("mes")), F.lit(1))
 
 
+def chapter(trade: DataFrame) -> F.Column:
+    """Product chapter: the first two characters of the code, or the column of rows summed by it."""
+    return F.col("capitulo_ncm") if "capitulo_ncm" in trade.columns else F.substring("ncm", 1, 2)
+
+
 # ---------------------------------------------------------------- trade views
 
 def trade_monthly_summary(fact_trade: DataFrame) -> DataFrame:
@@ -34,8 +39,7 @@ def trade_monthly_summary(fact_trade: DataFrame) -> DataFrame:
 
 def trade_by_chapter(fact_trade: DataFrame) -> DataFrame:
     """USD and kg per month, flow and product chapter (first two code characters)."""
-    chapter = F.substring(F.col("ncm"), 1, 2)
-    return fact_trade.groupBy("ano", "mes", "fluxo", chapter.alias("capitulo_ncm")).agg(
+    return fact_trade.groupBy("ano", "mes", "fluxo", chapter(fact_trade).alias("capitulo_ncm")).agg(
         exact_sum(F.col("valor_fob_usd")).alias("valor_fob_usd"),
         exact_sum(F.col("peso_kg")).alias("peso_kg"))
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import (
-    calendar, contracts, documents, gold, port, quality, reports, silver, validation,
+    calendar, contracts, documents, gold, measures, port, quality, reports, silver, validation,
 )
 from tradelake.plans import pipeline
-from tradelake.session import run_folder
+from tradelake.session import run_folder, stored
 from tradelake.sources import landing as landing_ops
 from tradelake.sources import listings
 from tradelake.sources.lake import Lake
@@ -313,6 +313,15 @@ def trade_by_chapter(spark, root) -> DataFrame:
     return reports.trade_by_chapter(_fact_trade(spark, root))
 
 
+def _trade_sums(spark, root) -> DataFrame:
+    """The trade fact's sums, stored: what reads them more than once reads the fact once."""
+    return stored(measures.trade_sums(_fact_trade(spark, root)), "trade-sums")
+
+
+def _port_sums(spark, root) -> DataFrame:
+    return stored(measures.port_sums(_fact_port(spark, root)), "port-sums")
+
+
 def trade_balance(spark, root) -> DataFrame:
     """Exports, imports and balance in USD and BRL per month."""
     return reports.trade_balance(_fact_trade(spark, root))
@@ -320,17 +329,39 @@ def trade_balance(spark, root) -> DataFrame:
 
 def balance_mom(spark, root) -> DataFrame:
     """Month-on-month change of the USD balance."""
-    return reports.balance_mom(reports.trade_balance(_fact_trade(spark, root)))
+    return reports.balance_mom(reports.trade_balance(_trade_sums(spark, root)))
 
 
 def balance_yoy(spark, root) -> DataFrame:
     """Year-on-year change of the USD balance."""
-    return reports.balance_yoy(reports.trade_balance(_fact_trade(spark, root)))
+    return reports.balance_yoy(reports.trade_balance(_trade_sums(spark, root)))
 
 
 def monthly_dashboard_overview(spark, root) -> DataFrame:
     """Monthly overview: flows, balance, mean rate and balance changes."""
-    return reports.monthly_dashboard_overview(_fact_trade(spark, root))
+    return reports.monthly_dashboard_overview(_trade_sums(spark, root))
+
+
+def trade_measures_by_grain(spark, root) -> DataFrame:
+    """Trade measures by all time, year or month and by partner, chapter, both or neither."""
+    return measures.trade_measures_by_grain(_trade_sums(spark, root))
+
+
+def port_measures_by_grain(spark, root) -> DataFrame:
+    """Port tonnes by all time, year or month, for the whole port or by commodity."""
+    return measures.port_measures_by_grain(_port_sums(spark, root))
+
+
+def trade_season_fx_drivers(spark, root) -> DataFrame:
+    """How far season and exchange rate explain each product chapter's monthly value."""
+    return measures.season_and_rate_shares(_trade_sums(spark, root))
+
+
+def port_customs_reconciliation(spark, root) -> DataFrame:
+    """Port tonnes and customs values per month and flow, and whether both moved the same way."""
+    landing = _landing(spark, root)
+    return measures.port_customs_reconciliation(stored(measures.port_sums(gold.fact_port_fx(landing)), "port-sums"),
+                                                stored(measures.trade_sums(gold.fact_trade_fx(landing)), "trade-sums"))
 
 
 def fx_period_mean(spark, root) -> DataFrame:

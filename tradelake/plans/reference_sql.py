@@ -722,6 +722,90 @@ MONTHLY_DASHBOARD_OVERVIEW = _over_silver(
     "LEFT JOIN (SELECT period, avg(p) AS ptax FROM (SELECT period, fluxo, max(ptax_media_venda) AS p "
     "FROM fact_trade GROUP BY ALL) GROUP BY period) x USING (period)")
 
+
+# ---------------------------------------------------------------- measures by grouping
+
+def _level(rows: str, time: tuple, members: tuple, every: tuple, sums: str, back: int, own: str, prior: str) -> str:
+    """One grouping level of the measures: its groups, with the same groups of an earlier time."""
+    used, keys = [*time, *members], ["ano", "mes", *every]
+
+    def grouped(source: str, figures: str) -> str:
+        names = ", ".join(f"{k if k in used else 'CAST(NULL AS VARCHAR)'} AS {k}" for k in keys)
+        return f"(SELECT {names}, {figures} FROM {source} GROUP BY ALL)"
+
+    later = f"""(SELECT * REPLACE (CAST(year(later) AS VARCHAR) AS ano, {MONTH_LIST}[month(later)] AS mes)
+      FROM (SELECT *, CAST(period + INTERVAL {back} MONTH AS DATE) AS later FROM {rows})
+      WHERE later <= (SELECT max(period) FROM {rows}))"""
+    months = f"(SELECT DISTINCT {', '.join(dict.fromkeys([*used, 'period', 'ptax_media_venda']))} FROM {rows})"
+    same = " AND ".join(f"{{0}}.{k} IS NOT DISTINCT FROM n.{k}" for k in keys)
+    return f"""SELECT '{",".join(used) or "total"}' AS nivel, n.*, m.ptax_medio, {prior} AS prior
+      FROM {grouped(rows, sums)} n
+      LEFT JOIN {grouped(later, own + " AS earlier")} p ON {same.format("p")}
+      LEFT JOIN {grouped(months, "avg(ptax_media_venda) AS ptax_medio")} m ON {same.format("m")}"""
+
+
+def _levels(rows: str, every: tuple, compared: tuple, **parts) -> str:
+    """All groupings: no time, years and months, with every choice of members."""
+    choices = [tuple(m for i, m in enumerate(every) if pick >> i & 1) for pick in range(1 << len(every))]
+    return " UNION ALL ".join(
+        _level(rows, time, members, every, prior="p.earlier" if time in compared else "CAST(NULL AS DOUBLE)", **parts)
+        for time in ((), ("ano",), ("ano", "mes")) for members in choices)
+
+
+def _total(value: str, only: str = "true") -> str:
+    return f"CAST(sum(CAST({value} AS DECIMAL(38, 10))) FILTER ({only}) AS DOUBLE)"
+
+
+
+def _balance(currency: str) -> str:
+    sold, bought = (_total(f"valor_fob_{currency}", f"fluxo = '{flow}'") for flow in ("export", "import"))
+    return f"coalesce({sold}, 0) - coalesce({bought}, 0)"
+
+
+FACT_BY_CHAPTER = "(SELECT *, substr(ncm, 1, 2) AS capitulo_ncm FROM fact_trade)"
+
+TRADE_MEASURES_BY_GRAIN = _over_silver(
+    "SELECT nivel, ano, mes, pais, capitulo_ncm, export_usd, import_usd, saldo_usd, saldo_brl, peso_kg, ptax_medio, "
+    "prior AS saldo_prior, CASE WHEN prior <> 0 THEN (saldo_usd - prior) / abs(prior) END AS yoy FROM ("
+    + _levels(FACT_BY_CHAPTER, ("pais", "capitulo_ncm"), (("ano",), ("ano", "mes")), back=12, own=_balance("usd"),
+              sums=f"""{_total("valor_fob_usd", "fluxo = 'export'")} AS export_usd,
+              {_total("valor_fob_usd", "fluxo = 'import'")} AS import_usd, {_balance("usd")} AS saldo_usd,
+              {_balance("brl")} AS saldo_brl, {_total("peso_kg")} AS peso_kg""") + ")")
+
+PORT_MEASURES_BY_GRAIN = _over_silver(
+    'SELECT nivel, ano, mes, mercadoria, total, "export", "import", prior AS volume_anterior, '
+    "CASE WHEN prior <> 0 THEN (total - prior) / prior END AS change FROM ("
+    + _levels("fact_port", ("mercadoria",), (("ano", "mes"),), back=1, own=_total("volume_toneladas"),
+              sums=f"""{_total("volume_toneladas")} AS total,
+              {_total("volume_toneladas", "sentido = 'Exportação'")} AS "export",
+              {_total("volume_toneladas", "sentido = 'Importação'")} AS "import" """) + ")")
+
+TRADE_SEASON_FX_DRIVERS = _over_silver(f"""SELECT fluxo, capitulo_ncm, n AS n_months,
+  CASE WHEN n > 2 AND varied AND rates > 1 THEN 1 - (1 - r * r) * (n - 1) / (n - 2) END AS fx_share,
+  CASE WHEN n > seasons AND varied THEN 1 - (1 - season) * (n - 1) / (n - seasons) END AS season_share
+FROM (
+  SELECT fluxo, capitulo_ncm, count(*) AS n, count(DISTINCT month(period)) AS seasons, min(v) <> max(v) AS varied,
+    count(DISTINCT rate) AS rates, corr(v, rate) AS r, var_pop(usual) / nullif(var_pop(v), 0) AS season
+  FROM (SELECT *, avg(v) OVER (PARTITION BY fluxo, capitulo_ncm, month(period)) AS usual FROM (
+    SELECT fluxo, capitulo_ncm, period, {_total("valor_fob_usd")} AS v, max(ptax_media_venda) AS rate
+    FROM {FACT_BY_CHAPTER} GROUP BY ALL))
+  GROUP BY ALL)""")
+
+PORT_CUSTOMS_RECONCILIATION = _over_silver(f"""SELECT n.period, n.fluxo, n.port_tonnes, n.customs_tonnes,
+  n.valor_fob_usd, n.valor_fob_brl,
+  (n.port_tonnes - b.port_tonnes) / nullif(b.port_tonnes, 0) AS port_change,
+  (n.valor_fob_usd - b.valor_fob_usd) / nullif(b.valor_fob_usd, 0) AS value_change,
+  sign((n.port_tonnes - b.port_tonnes) / nullif(b.port_tonnes, 0))
+    = sign((n.valor_fob_usd - b.valor_fob_usd) / nullif(b.valor_fob_usd, 0)) AS same_direction
+FROM both_facts n LEFT JOIN both_facts b
+  ON b.fluxo = n.fluxo AND b.period = CAST(n.period - INTERVAL 1 MONTH AS DATE)""").replace(
+    "\nSELECT n.period", f""", both_facts AS (
+  SELECT * FROM (SELECT period, CASE sentido WHEN 'Exportação' THEN 'export' ELSE 'import' END AS fluxo,
+    {_total("volume_toneladas")} AS port_tonnes FROM fact_port GROUP BY ALL)
+  FULL OUTER JOIN (SELECT period, fluxo, {_total("peso_kg")} / 1000 AS customs_tonnes,
+    {_total("valor_fob_usd")} AS valor_fob_usd, {_total("valor_fob_brl")} AS valor_fob_brl
+    FROM fact_trade GROUP BY ALL) USING (period, fluxo))\nSELECT n.period""", 1)
+
 # Reference SQL by output name.
 QUERIES = {
     "latest_file_per_period": LATEST_FILE_PER_PERIOD,
@@ -782,4 +866,8 @@ QUERIES = {
     "top_states": TOP_STATES,
     "origin_ranking": ORIGIN_RANKING,
     "monthly_dashboard_overview": MONTHLY_DASHBOARD_OVERVIEW,
+    "trade_measures_by_grain": TRADE_MEASURES_BY_GRAIN,
+    "port_measures_by_grain": PORT_MEASURES_BY_GRAIN,
+    "trade_season_fx_drivers": TRADE_SEASON_FX_DRIVERS,
+    "port_customs_reconciliation": PORT_CUSTOMS_RECONCILIATION,
 }
