@@ -72,15 +72,16 @@ def ready_periods(landing: Landing) -> DataFrame:
 
 def _ready_rates(landing: Landing) -> DataFrame:
     """Mean rates of ready months: one row per month, broadcast onto facts."""
-    return F.broadcast(fx_monthly_mean(landing).join(ready_periods(landing), "period",
-                                                     "left_semi"))
+    ready = ready_periods(landing)
+    return F.broadcast(fx_monthly_mean(landing).join(ready, "period", "left_semi"))
 
 
 # ---------------------------------------------------------------- facts
 
 def fact_port_fx(landing: Landing) -> DataFrame:
     """Port silver rows with the month's mean rates, the port and the rate source."""
-    rows = port_silver(landing).join(_ready_rates(landing), "period", "inner")
+    rates = _ready_rates(landing)  # first, as this checks all sources side by side
+    rows = port_silver(landing).join(rates, "period", "inner")
     return rows.select(
         "period", F.col("ano").cast("string").alias("ano"), "mes", "mercadoria",
         F.col("tipo_operacao").alias("sentido"), "volume_toneladas",
@@ -92,8 +93,8 @@ def fact_port_fx(landing: Landing) -> DataFrame:
 
 def fact_trade_fx(landing: Landing) -> DataFrame:
     """Harmonised trade rows converted to BRL with the unrounded mean sell rate."""
-    rows = schema_harmonize(trade_silver(landing), keep=("period",))
-    rows = rows.join(_ready_rates(landing), "period", "inner")
+    rates = _ready_rates(landing)
+    rows = schema_harmonize(trade_silver(landing), keep=("period",)).join(rates, "period", "inner")
     return rows.select(
         "period", "ano", "mes", "fluxo", "pais", "valor_fob_usd", "peso_kg", "ncm",
         r4(F.col("mean_venda")).alias("ptax_media_venda"),
@@ -147,8 +148,9 @@ def fact_crop_origin(landing: Landing) -> DataFrame:
     Export tonnes are allocated by production share (rounded to 2 decimals,
     remainders not redistributed); import rows keep a null estimate.
     """
+    ready = ready_periods(landing)
     mapped = (crosswalk_map(landing).where(F.col("cultura_conab").isNotNull())
-              .join(F.broadcast(ready_periods(landing)), "period", "left_semi"))
+              .join(F.broadcast(ready), "period", "left_semi"))
     shares = production_share(landing).withColumnRenamed("cultura", "cultura_conab")
     rows = mapped.join(shares, ["period", "cultura_conab"], "inner")
     estimate = F.when(F.col("tipo_operacao") == domain.EXPORT,

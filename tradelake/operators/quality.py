@@ -9,6 +9,7 @@ per (source, period), small enough to broadcast back onto the row-level data.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tradelake import domain
 from tradelake.functions.numbers import exact_sum
 from tradelake.operators import port
 from tradelake.operators.validation import (
-    SOURCES, checked, port_grid_effective, port_located,
+    SOURCES, checked, port_grid_effective, port_located, rejects,
 )
 from tradelake.sources.tables import Landing
 
@@ -128,12 +129,9 @@ def publication(landing: Landing, sources=SOURCES, **limits) -> DataFrame:
         return landing.lake.read_months("status/publication")
 
     # Stored by source, so that one source's rows are never read for another's decision.
-    out = None
-    for src in sources:
-        p = landing.control(f"publication:{src}:{sorted(limits.items())!r}",
-                            lambda src=src: source_publication(landing, src, **limits))
-        out = p if out is None else out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, landing.controls({
+        f"publication:{src}:{sorted(limits.items())!r}":
+            lambda src=src: source_publication(landing, src, **limits) for src in sources}))
 
 
 def quality_scorecard(landing: Landing) -> DataFrame:
@@ -158,7 +156,7 @@ QUARANTINE_COLUMNS = [
 ]
 
 
-def quarantine_rows(checked_rows: DataFrame, execution_id: str | None = None,
+def quarantine_rows(rejected: DataFrame, execution_id: str | None = None,
                     processed_at=None) -> DataFrame:
     """One quarantine row per rejected row, reporting its first failing field."""
     run_id = execution_id or str(uuid.uuid4())
@@ -171,7 +169,7 @@ def quarantine_rows(checked_rows: DataFrame, execution_id: str | None = None,
     raw_value = F.try_element_at(F.col("raw_fields"), field)
     message = F.concat_ws("", F.lit("invalid "), F.concat_ws(", ", F.col("errors")),
                           F.lit(": "), F.coalesce(raw_value, F.lit("<absent>")))
-    return checked_rows.where(_rejected()).select(
+    return rejected.select(
         F.lit(run_id).alias("execution_id"), clock.alias("timestamp_processamento"),
         F.col("ano_ref").alias("ano_referencia"), F.col("mes_ref").alias("mes_referencia"),
         F.col("file_name").alias("arquivo_origem"), F.col("page").cast("int").alias("pagina_pdf"),
@@ -189,7 +187,7 @@ def quarantine_records(landing: Landing, execution_id: str | None = None,
     """Quarantine rows of every source's effective documents."""
     out = None
     for src in sources:
-        q = quarantine_rows(checked(landing, src, with_attempt=True), execution_id, processed_at)
+        q = quarantine_rows(rejects(landing, src), execution_id, processed_at)
         out = q if out is None else out.unionByName(q)
     return out
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tradelake import domain
 from tradelake.functions.numbers import json_text
-from tradelake.functions.periods import period_from_name, period_parts
+from tradelake.functions.periods import month_abbrev, period_from_name, period_parts
 from tradelake.operators import contracts, port
-from tradelake.operators.documents import sheet_resolve, state_rows, with_attempt_no
+from tradelake.operators.documents import flow_group, sheet_resolve, state_rows
+from tradelake.operators.ordinal import positions_of
 from tradelake.sources.tables import Landing
 
 SOURCES = ("trade", "fx", "port", "crop")
@@ -93,31 +94,28 @@ def fx_checked(landing: Landing) -> DataFrame:
 
 # ---------------------------------------------------------------- trade
 
-def trade_checked(landing: Landing, with_attempt: bool = False) -> DataFrame:
+def trade_checked(landing: Landing) -> DataFrame:
     """Contract results of effective trade documents (object elements only).
 
-    The element position (`attempt`) needs an ordering pass over whole
-    documents, so it is added only when asked for (quarantine lineage).
+    Only rejected rows carry their raw content; their positions follow in :func:`rejects`.
     """
     items = landing.restrict(landing.trade_items, "trade")
-    items = items.where(F.col("is_object"))
-    if with_attempt:
-        items = with_attempt_no(items)
-    else:
-        items = items.withColumn("attempt_no", F.lit(None).cast("long"))
-    checked = _with_period_text(contracts.trade_contract(items))
+    # The documents are dated, so the month names the period without reading the name again.
+    checked = contracts.trade_contract(items.where(F.col("is_object"))).withColumns({
+        "ano_ref": F.year("period").cast("string"), "mes_ref": month_abbrev(F.month("period"))})
+    rejected = F.size("errors") > 0
     return checked.select(
         F.lit("trade").alias("source"), "period", "file_name", "ano_ref", "mes_ref",
         F.lit(None).cast("int").alias("page"), "flow", "item_idx",
-        F.col("attempt_no").alias("attempt"),
         "fluxo", "pais", "valor_fob_usd", "peso_kg", "concm", "co_ncm", "ncm", "errors",
-        F.to_json(F.struct(F.col("country"), F.col("metric_fob").alias("metricFOB"),
-                           F.col("metric_kg").alias("metricKG"), F.col("concm").alias("coNcm"),
-                           "co_ncm", "ncm", F.col("pais_legacy").alias("pais"), "vl_fob"))
+        F.when(rejected, F.to_json(F.struct(
+            F.col("country"), F.col("metric_fob").alias("metricFOB"), F.col("metric_kg").alias("metricKG"),
+            F.col("concm").alias("coNcm"), "co_ncm", "ncm", F.col("pais_legacy").alias("pais"), "vl_fob")))
         .alias("raw_row"),
-        F.create_map(F.lit("fluxo"), F.col("flow"), F.lit("pais"), F.col("country"),
-                     F.lit("valor_fob_usd"), literal_text(F.col("metric_fob")),
-                     F.lit("peso_kg"), literal_text(F.col("metric_kg"))).alias("raw_fields"),
+        F.when(rejected, F.create_map(
+            F.lit("fluxo"), F.col("flow"), F.lit("pais"), F.col("country"),
+            F.lit("valor_fob_usd"), literal_text(F.col("metric_fob")),
+            F.lit("peso_kg"), literal_text(F.col("metric_kg")))).alias("raw_fields"),
         F.col("flow").alias("operation"), F.lit(TRADE_SUBJECT).alias("subject"),
     )
 
@@ -155,15 +153,23 @@ def crop_checked(landing: Landing) -> DataFrame:
     )
 
 
-def checked(landing: Landing, source: str, with_attempt: bool = False) -> DataFrame:
-    """Contract results of one source's effective documents.
+CHECKS = {"trade": trade_checked, "fx": fx_checked, "port": port_checked, "crop": crop_checked}
 
-    Quote, port and crop results are bounded by months times a small vocabulary
-    (quotes per day, commodities, states), so each is stored once per landing and
-    shared by gates, quarantine and silver. Trade rows grow with the data and
-    stay a lazy plan, read where they are used.
+
+def checked(landing: Landing, source: str) -> DataFrame:
+    """Contract results of one source's effective documents, stored once per landing.
+
+    Gates, quarantine, silver and facts all read the stored rows, so every document is parsed
+    and validated once, however many of them follow.
     """
-    if source == "trade":
-        return trade_checked(landing, with_attempt)
-    build = {"fx": fx_checked, "port": port_checked, "crop": crop_checked}[source]
-    return landing.control(f"checked:{source}", lambda: build(landing))
+    return landing.control(f"checked:{source}", lambda: CHECKS[source](landing))
+
+
+def rejects(landing: Landing, source: str) -> DataFrame:
+    """The rejected rows of one source with their position in the document (`attempt`)."""
+    rows = checked(landing, source)
+    rejected = rows.where(F.size("errors") > 0)
+    if source != "trade":
+        return rejected
+    return positions_of(rejected, rows, ["file_name"], {"_list": flow_group(F.col("flow")), "_flow": F.col("flow")},
+                        "item_idx", "attempt")

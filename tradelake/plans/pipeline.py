@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake import domain
-from tradelake.operators import gold, quality, reports, silver
+from tradelake.operators import gold, quality, silver
 from tradelake.functions.periods import target_period
 from tradelake.operators.calendar import month_calendar_rows
 from tradelake.operators.validation import SOURCES
@@ -50,11 +50,16 @@ def _in_months(df: DataFrame, months: DataFrame | None) -> DataFrame:
 def publish_source(landing: Landing, lake: Lake, source: str) -> DataFrame:
     """Quarantine one source's rejects, then replace the silver of its passing months.
 
-    Reads this source's effective documents only; a failing month keeps whatever silver it
-    had. Returns the publication status of every effective month.
+    Reads this source's effective documents only, and once; a failing month keeps whatever
+    silver it had. Returns the publication status of every effective month.
     """
     status = quality.publication(landing, (source,))
-    lake.append_quarantine(quality.quarantine_records(landing, sources=(source,)))
+    # A batch is one landing of a document, so that other content under its name adds to it.
+    landed = landing.effective().where(F.col("source") == source).select(
+        F.col("file_name").alias("arquivo_origem"),
+        F.concat_ws("@", "file_name", F.date_format("modification_time", "yyyyMMdd'T'HHmmss")).alias("landing"))
+    rejected = quality.quarantine_records(landing, sources=(source,))
+    lake.append_quarantine(rejected.join(F.broadcast(landed), "arquivo_origem"), F.col("landing"))
     lake.write_months(silver.silver(landing, source), f"silver/{source}")
     return status
 
@@ -161,6 +166,15 @@ def batch_status_report(lake: Lake, months: DataFrame | None = None) -> DataFram
         "crop_status", severity.alias("severity"))
 
 
+def month_range(landing: Landing, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Every month from `start` to `end`, cut to the landed months, which are also the defaults."""
+    bounds = landed_months(landing).agg(
+        F.greatest(F.min("period"), F.trunc(F.lit(start).cast("date"), "MM")).alias("lo"),
+        F.least(F.max("period"), F.trunc(F.lit(end).cast("date"), "MM")).alias("hi"))
+    return _stored_months(landing, bounds.where("lo <= hi").select(
+        F.explode(month_calendar_rows(F.col("lo"), F.col("hi"))).alias("period")))
+
+
 def medallion_backfill(spark: SparkSession, root: str, lake_root: str,
                        start: str | None = None, end: str | None = None,
                        landing: Landing | None = None) -> DataFrame:
@@ -171,17 +185,43 @@ def medallion_backfill(spark: SparkSession, root: str, lake_root: str,
     """
     landing = landing or Landing(spark, root)
     lake = Lake(spark, lake_root)
-    bounds = landed_months(landing).agg(
-        F.greatest(F.min("period"), F.trunc(F.lit(start).cast("date"), "MM")).alias("lo"),
-        F.least(F.max("period"), F.trunc(F.lit(end).cast("date"), "MM")).alias("hi"))
-    span = bounds.where("lo <= hi").select(
-        F.explode(month_calendar_rows(F.col("lo"), F.col("hi"))).alias("period"))
-    months = _stored_months(landing, span)
+    months = month_range(landing, start, end)
     publish_silver(landing, lake, months)
     build_gold(landing, lake, months)
     return batch_status_report(lake, months)
 
 
+def resumable_backfill(spark: SparkSession, root: str, lake_root: str,
+                       start: str | None = None, end: str | None = None, step: int | None = None,
+                       stop_after: str | None = None) -> DataFrame:
+    """The same backfill, which goes on where an earlier start with the same lake stopped.
+
+    The lake records the months whose stages were all tried, even if some failed, after
+    everything else of them is written. A start skips these and does the others anew, also
+    those that were only partly written. `step` months are finished together (all at once by
+    default); smaller steps lose less work when a run is interrupted. `stop_after` ends this
+    start early. Corrections that land later are the business of `apply_corrections`.
+
+    Returns the recorded months of the range: period, run (the start that did it), finished_at.
+    """
+    landing, lake = Landing(spark, root), Lake(spark, lake_root)
+    span = month_range(landing, start, end)
+    finished = lake.read_months("status/finished")
+    run = (finished.agg(F.max("run")).first()[0] or 0) + 1
+    todo = span.join(finished, "period", "left_anti")
+    if stop_after:
+        todo = todo.where(F.col("period") <= F.lit(stop_after).cast("date"))
+    left = [month for month, in todo.orderBy("period").collect()]  # one value a month
+    for low in range(0, len(left), step or len(left) or 1):
+        part = left[low: low + (step or len(left))]
+        months = _stored_months(landing, span.where(F.col("period").isin(part)))
+        publish_silver(landing, lake, months)
+        build_gold(landing, lake, months)
+        lake.write_months(months.select("period", F.lit(run).alias("run"), F.current_timestamp().alias("finished_at")),
+                          "status/finished")
+    return lake.read_months("status/finished").join(span, "period", "left_semi")
+
+
 def corrected_months(landing: Landing, lake: Lake) -> DataFrame:
     """Months whose effective file differs from the one their stored status used."""
     stored = lake.read_months("status/publication").select(
@@ -238,39 +278,50 @@ def monthly_scheduled_run(spark: SparkSession, root: str, lake_root: str,
     return batch_status_report(lake, month)
 
 
+# The reporting views in Spark SQL; {0} is the database.
+CATALOG_VIEWS = {
+    "vw_mdic_resumo_mensal": """
+        SELECT ano, mes, fluxo, CAST(sum(CAST(valor_fob_usd AS DECIMAL(38, 10))) AS DOUBLE) AS valor_fob_usd,
+          CAST(sum(CAST(valor_fob_brl AS DECIMAL(38, 10))) AS DOUBLE) AS valor_fob_brl,
+          max(ptax_media_venda) AS ptax_media_venda
+        FROM {0}.fato_balanca_mdic GROUP BY ano, mes, fluxo""",
+    "vw_mdic_top_paises": """
+        SELECT *, dense_rank() OVER (PARTITION BY ano, mes, fluxo ORDER BY valor_fob_usd DESC) AS rank_pais
+        FROM (SELECT ano, mes, fluxo, pais, CAST(sum(CAST(valor_fob_usd AS DECIMAL(38, 10))) AS DOUBLE) AS valor_fob_usd
+              FROM {0}.fato_balanca_mdic GROUP BY ano, mes, fluxo, pais)""",
+    "vw_mdic_top_capitulo": """
+        SELECT ano, mes, fluxo, left(ncm, 2) AS capitulo_ncm,
+          CAST(sum(CAST(valor_fob_usd AS DECIMAL(38, 10))) AS DOUBLE) AS valor_fob_usd,
+          CAST(sum(CAST(peso_kg AS DECIMAL(38, 10))) AS DOUBLE) AS peso_kg
+        FROM {0}.fato_balanca_mdic GROUP BY ano, mes, fluxo, left(ncm, 2)""",
+    "vw_origem_agricola_export": """
+        SELECT ano, mes, estado, mercadoria,
+          CAST(sum(CAST(volume_toneladas_estimado AS DECIMAL(38, 10))) AS DOUBLE) AS volume_toneladas_estimado
+        FROM {0}.fato_origem_agricola WHERE sentido = 'Exportação' GROUP BY ano, mes, estado, mercadoria""",
+}
+
+
 def register_catalog(spark: SparkSession, lake_root: str, database: str) -> DataFrame:
     """Create the gold facts as partitioned SQL tables, and the four reporting views on them.
 
-    The tables read the lake's files in place and are partitioned by year and month. Returns
-    one row per catalog object with its kind and row count.
+    The tables read the lake's files in place and are partitioned by year and month; the views
+    are part of the catalog and last as long as it does. Run it again after new months were
+    built. Returns one row per catalog object with its kind and row count.
     """
     lake = Lake(spark, lake_root)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    facts, listed = {}, []
     for name in GOLD_FACTS:
         schema = T.StructType(TABLE_SCHEMAS[f"gold/{name}"].fields + PARTITIONS.fields)
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
                   f"PARTITIONED BY (year, month) LOCATION '{lake.path(f'gold/{name}')}'")
         spark.catalog.recoverPartitions(f"{database}.{name}")
-        facts[name] = spark.table(f"{database}.{name}").where("period is not null")
-        listed.append((name, "table", facts[name]))
-    for view, (fact, report) in CATALOG_VIEWS.items():
-        rows = report(facts[fact])
-        rows.createOrReplaceTempView(view)
-        listed.append((view, "view", rows))
-    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows") for name, kind, rows in listed]
-    return reduce(DataFrame.unionByName, counts)
-
-
-# The reporting views: their fact and what they compute from it.
-CATALOG_VIEWS = {
-    "vw_mdic_resumo_mensal": ("fato_balanca_mdic", reports.trade_monthly_summary),
-    "vw_mdic_top_paises": ("fato_balanca_mdic", reports.country_rank),
-    "vw_mdic_top_capitulo": ("fato_balanca_mdic", reports.trade_by_chapter),
-    "vw_origem_agricola_export": ("fato_origem_agricola", reports.crop_origin_exports),
-}
+    for view, query in CATALOG_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query.format(database)}")
+    return reduce(DataFrame.unionByName, [
+        spark.table(f"{database}.{name}").agg(F.count("*").alias("rows")).select(
+            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows")
+        for kind, names in (("table", GOLD_FACTS), ("view", CATALOG_VIEWS)) for name in names])
 
 
 def touched_months(batch: DataFrame) -> DataFrame:

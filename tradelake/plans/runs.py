@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.operators import quality
 from tradelake.plans import pipeline
-from tradelake.session import run_folder
+from tradelake.session import run_folder, stored
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Landing
 from tradelake.streaming.refresh import incremental_refresh as stream_refresh
@@ -62,9 +63,33 @@ def monthly_scheduled_run(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_sql_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Backfill, then expose gold tables and reporting views to SQL; their listing."""
-    lake_root = run_folder(spark, "lake")
+    lake_root, database = run_folder(spark, "lake"), f"lake_{uuid.uuid4().hex}"
     pipeline.medallion_backfill(spark, root, lake_root)
-    return pipeline.register_catalog(spark, lake_root, f"lake_{uuid.uuid4().hex}")
+    listed = stored(pipeline.register_catalog(spark, lake_root, database), "catalog")
+    spark.sql(f"DROP DATABASE {database} CASCADE")  # of this run alone
+    return listed
+
+
+def backfill_resume(spark: SparkSession, root: str, stop_after: str = "2022-12-01") -> DataFrame:
+    """A backfill that stops after a month, and a second start that finishes it.
+
+    One row per month: which start did it, and its rows in the three gold facts.
+    """
+    lake_root = run_folder(spark, "lake")
+    pipeline.resumable_backfill(spark, root, lake_root, stop_after=stop_after)
+    finished = pipeline.resumable_backfill(spark, root, lake_root)
+    counts = pipeline.batch_status_report(Lake(spark, lake_root), finished.select("period"))
+    return finished.join(counts, "period").select(
+        "period", "run", F.col("fato_movimentacao_cambio_rows").alias("port_rows"),
+        F.col("fato_balanca_mdic_rows").alias("trade_rows"), F.col("fato_origem_agricola_rows").alias("crop_rows"))
+
+
+def quarantine_records_replay(spark: SparkSession, root: str) -> DataFrame:
+    """All rejected rows appended twice as one batch, as after a restart; the table holds them once."""
+    lake, landing = Lake(spark, run_folder(spark, "lake")), Landing(spark, root)
+    for _ in range(2):
+        lake.append_quarantine(quality.quarantine_records(landing), "replayed")
+    return lake.read_quarantine().drop("batch_id")
 
 
 def lake_write(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("period", DT), ("port", B), ("fx", B), ("trade", B), ("crop", B), ("ready", B),
         ("crop_status", S)),
     "status/crosswalk_orphans": _schema(("period", DT), ("cultura_conab", S)),
+    "status/finished": _schema(("period", DT), ("run", I), ("finished_at", TS)),
 }
 
 QUARANTINE_SCHEMA = _schema(
@@ -85,20 +86,22 @@ class Lake:
     def write_months(self, df: DataFrame, table: str, months: DataFrame | None = None) -> None:
         """Replace the months present in `df` (and only those) in `table`.
 
-        With `months`, each of these months is replaced even if `df` has no rows for it:
-        a row of nulls takes the place of its earlier rows, and reads leave it out.
+        With `months`, each of these months is replaced even if `df` has no rows for it: its
+        partition is then overwritten with no rows.
         """
-        cols = [f.name for f in TABLE_SCHEMAS[table].fields]
-        out = df.select(*cols).withColumn("year", F.year("period")).withColumn(
-            "month", F.month("period"))
-        if months is not None:
-            empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields]
-            out = out.unionByName(months.select(
-                F.year("period").alias("year"), F.month("period").alias("month"), *empty))
+        schema = TABLE_SCHEMAS[table]
+        written = Observation()
+        out = df.select(*schema.fieldNames()).observe(written, F.collect_set("period").alias("months"))
         # Few files a month, and large months in several.
-        out = out.hint("rebalance", "year", "month")
+        out = out.withColumns({"year": F.year("period"), "month": F.month("period")}).hint("rebalance", "year", "month")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(self.path(table)))
+        if months is not None:
+            gone = self.stored_months(table).join(months, "period", "left_semi").where(
+                ~F.col("period").isin(written.get["months"]))
+            for (month,) in gone.collect():  # months that lost all their rows: few, if any
+                self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+                    f"{self.path(table)}/year={month.year}/month={month.month}")
 
     def stored_months(self, table: str) -> DataFrame:
         """The months `table` has, one row each; reads no column but the partition's."""
@@ -127,7 +130,7 @@ class Lake:
             current = current.where(number >= first.year * 12 + first.month)
         if last is not None:
             current = current.where(number <= last.year * 12 + last.month)
-        current = current.where("period is not null").select(*cols)
+        current = current.select(*cols)
         if legacy is None:
             return current
         # Months in the partitioned layout win; the flat layout adds the rest.
@@ -156,16 +159,17 @@ class Lake:
             return None
         return df.withColumn("period", period_from_name(F.col("_metadata.file_name")))
 
-    def append_quarantine(self, df: DataFrame, batch_id: str | None = None) -> None:
+    def append_quarantine(self, df: DataFrame, batch_id: str | Column | None = None) -> None:
         """Append quarantine rows; replaying a batch replaces it and keeps all others.
 
-        Without a `batch_id` each document is its own batch, so checking a document again
-        adds nothing and a correction, which is another document, removes nothing.
+        `batch_id` names the batch, or each row's batch. Without it each document is its own
+        batch, so checking a document again adds nothing and a correction under another name
+        removes nothing.
         """
-        cols = [f.name for f in QUARANTINE_SCHEMA.fields]
-        batch = F.col("arquivo_origem") if batch_id is None else F.lit(batch_id)
-        out = df.select(*cols).withColumn("batch_id", batch)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        batch = F.col("arquivo_origem") if batch_id is None else batch_id if isinstance(batch_id, Column) \
+            else F.lit(batch_id)
+        out = df.withColumn("batch_id", batch).select(*QUARANTINE_SCHEMA.fieldNames(), "batch_id")
+        (out.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path("quarantine")))
 
     def read_quarantine(self) -> DataFrame:

@@ -7,10 +7,16 @@ read as null, not silently change a column's type.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tradelake.session import run_folder
+
 S, I, L, D, B, TS = (T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(),
                      T.BooleanType(), T.TimestampType())
 
@@ -72,25 +78,28 @@ class Landing:
         self.lake = lake
         self.months = months
         self._controls: dict[str, DataFrame] = {}
-        self._folder: str | None = None
+        self._locks: dict[str, RLock] = defaultdict(RLock)
+        self._folder = run_folder(spark, "controls")
 
-    def control(self, key: str, build) -> DataFrame:
-        """A small per-month decision table, computed once and stored.
+    def control(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that several later steps read, computed once and stored.
 
-        Gates, readiness and monthly rates are read by many later steps. Each
-        is written once as Parquet under this run's folder in the shared
-        checkpoint location and read back: one computation, and later plans
-        start from the stored table instead of its whole lineage.
+        Contract results, gates, readiness and monthly rates are each written once as Parquet
+        under this run's folder in the shared checkpoint location and read back: one
+        computation, and later plans start from the stored table instead of its whole lineage.
         """
-        if key not in self._controls:
-            from tradelake.session import run_folder
-            if self._folder is None:
-                self._folder = run_folder(self.spark, "controls")
-            df = build()
-            path = f"{self._folder}/{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(path)
-            self._controls[key] = self.spark.read.schema(df.schema).parquet(path)
-        return self._controls[key]
+        with self._locks[key]:
+            if key not in self._controls:
+                df = build()
+                path = f"{self._folder}/{uuid.uuid4().hex}"
+                df.write.mode("errorifexists").parquet(path)
+                self._controls[key] = self.spark.read.schema(df.schema).parquet(path)
+            return self._controls[key]
+
+    def controls(self, builds: dict[str, Callable[[], DataFrame]]) -> list[DataFrame]:
+        """Several tables of :meth:`control`; their jobs run side by side, as most are small."""
+        with ThreadPoolExecutor(len(builds)) as pool:
+            return list(pool.map(self.control, builds, builds.values()))
 
     def within(self, months: DataFrame | None, lake=None) -> Landing:
         """The same landing limited to some months, reading silver from `lake` if given."""
