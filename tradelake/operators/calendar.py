@@ -63,6 +63,11 @@ def month_calendar(landed: DataFrame, floor: str = domain.HISTORY_FLOOR) -> Data
     bounds = _history_bounds(landed, floor, tuple(domain.SOURCE_FILES))
     days = bounds.where(F.col("end_period").isNotNull()).select(
         F.explode(month_calendar_rows(F.col("start_period"), F.col("end_period"))).alias("Data"))
+    return calendar_columns(days)
+
+
+def calendar_columns(days: DataFrame) -> DataFrame:
+    """The calendar of the months in `Data`, the first days of months."""
     return days.select(
         "Data", F.year("Data").cast("int").alias("Ano"),
         F.month("Data").cast("int").alias("MesNumero"),
@@ -70,5 +75,5 @@ def month_calendar(landed: DataFrame, floor: str = domain.HISTORY_FLOOR) -> Data
         F.date_format("Data", "yyyy-MM").alias("AnoMes"))
 
 
-__all__ = ["common_history_start", "month_calendar", "month_calendar_between",
+__all__ = ["calendar_columns", "common_history_start", "month_calendar", "month_calendar_between",
            "target_period", "with_target_period"]

@@ -18,29 +18,30 @@ from tradelake.operators.reports import chapter
 EXACT = "decimal(38,10)"
 
 
-def _sum(value: Column | str) -> Column:
+def total(value: Column | str) -> Column:
+    """An exact sum that can be added up further."""
     return F.sum((F.col(value) if isinstance(value, str) else value).cast(EXACT)).cast(EXACT)
 
 
 def trade_sums(fact_trade: DataFrame) -> DataFrame:
     """Rows and exact sums per month, flow, partner and product chapter, with the month's rate."""
     return fact_trade.groupBy("period", "ano", "mes", "fluxo", "pais", chapter(fact_trade).alias("capitulo_ncm")).agg(
-        F.count("*").alias("row_count"), _sum("valor_fob_usd").alias("valor_fob_usd"),
-        _sum("valor_fob_brl").alias("valor_fob_brl"), _sum("peso_kg").alias("peso_kg"),
+        F.count("*").alias("row_count"), total("valor_fob_usd").alias("valor_fob_usd"),
+        total("valor_fob_brl").alias("valor_fob_brl"), total("peso_kg").alias("peso_kg"),
         F.max("ptax_media_venda").alias("ptax_media_venda"))
 
 
 def port_sums(fact_port: DataFrame) -> DataFrame:
     """Rows and exact tonnes per month, direction and commodity, with the month's rate."""
     return fact_port.groupBy("period", "ano", "mes", "sentido", "mercadoria").agg(
-        F.count("*").alias("row_count"), _sum("volume_toneladas").alias("volume_toneladas"),
+        F.count("*").alias("row_count"), total("volume_toneladas").alias("volume_toneladas"),
         F.max("ptax_media_venda").alias("ptax_media_venda"))
 
 
 def crop_sums(fact_crop: DataFrame) -> DataFrame:
     """Rows and exact estimated tonnes per month, direction, commodity and state."""
     return fact_crop.groupBy("period", "ano", "mes", "sentido", "mercadoria", "estado").agg(
-        F.count("*").alias("row_count"), _sum("volume_toneladas_estimado").alias("volume_toneladas_estimado"))
+        F.count("*").alias("row_count"), total("volume_toneladas_estimado").alias("volume_toneladas_estimado"))
 
 
 def _by_grain(sums: DataFrame, members: list[str], monthly: dict[str, Column], back: int, now: dict[str, Column],
@@ -82,7 +83,7 @@ def trade_measures_by_grain(sums: DataFrame) -> DataFrame:
     with the same months of the year before.
     """
     def flow(name: str, value: str) -> Column:
-        return _sum(F.when(F.col("fluxo") == name, F.col(value)))
+        return total(F.when(F.col("fluxo") == name, F.col(value)))
 
     def balance(sold: Column, bought: Column) -> Column:
         return F.when(sold.isNotNull() | bought.isNotNull(), F.coalesce(sold, F.lit(0)) - F.coalesce(bought, F.lit(0))) \
@@ -90,7 +91,7 @@ def trade_measures_by_grain(sums: DataFrame) -> DataFrame:
 
     usd, brl = ([flow(f, v) for f in ("export", "import")] for v in ("valor_fob_usd", "valor_fob_brl"))
     monthly = {"export_usd": usd[0], "import_usd": usd[1], "saldo_usd": balance(*usd), "saldo_brl": balance(*brl),
-               "peso_kg": _sum("peso_kg"), "ptax": F.max("ptax_media_venda")}
+               "peso_kg": total("peso_kg"), "ptax": F.max("ptax_media_venda")}
     now = {c: lambda own, c=c: F.sum(own(c)).cast("double") for c in monthly if c != "ptax"}
     now["ptax_medio"] = lambda own: F.avg(own("ptax"))
     rows = _by_grain(sums, ["pais", "capitulo_ncm"], monthly, 12, now, "saldo_usd")
@@ -106,9 +107,9 @@ def port_measures_by_grain(sums: DataFrame) -> DataFrame:
     ``sums`` are those of ``port_sums``. Months are compared with the calendar month before.
     """
     def side(name: str) -> Column:
-        return _sum(F.when(F.col("sentido") == name, F.col("volume_toneladas")))
+        return total(F.when(F.col("sentido") == name, F.col("volume_toneladas")))
 
-    monthly = {"total": _sum("volume_toneladas"), "export": side(domain.EXPORT), "import": side(domain.IMPORT)}
+    monthly = {"total": total("volume_toneladas"), "export": side(domain.EXPORT), "import": side(domain.IMPORT)}
     now = {c: lambda own, c=c: F.sum(own(c)).cast("double") for c in monthly}
     rows = _by_grain(sums, ["mercadoria"], monthly, 1, now, "total")
     prior = F.when(F.col("no_month") == 0, F.col("prior"))
@@ -126,7 +127,7 @@ def season_and_rate_shares(sums: DataFrame) -> DataFrame:
     """
     group = ["fluxo", "capitulo_ncm"]
     series = sums.groupBy(*group, "period").agg(
-        _sum("valor_fob_usd").cast("double").alias("value"), F.max("ptax_media_venda").alias("rate"))
+        total("valor_fob_usd").cast("double").alias("value"), F.max("ptax_media_venda").alias("rate"))
     # A window holds one row a month.
     series = series.withColumn("calendar", F.month("period")).withColumn(
         "usual", F.avg("value").over(Window.partitionBy(*group, "calendar")))
@@ -151,10 +152,10 @@ def port_customs_reconciliation(port: DataFrame, trade: DataFrame) -> DataFrame:
     same way against the calendar month before. It is null where either has no change to show.
     """
     flow = F.when(F.col("sentido") == domain.EXPORT, "export").when(F.col("sentido") == domain.IMPORT, "import")
-    tonnes = port.groupBy("period", flow.alias("fluxo")).agg(_sum("volume_toneladas").alias("port_tonnes"))
+    tonnes = port.groupBy("period", flow.alias("fluxo")).agg(total("volume_toneladas").alias("port_tonnes"))
     values = trade.groupBy("period", "fluxo").agg(
-        (_sum("peso_kg") / 1000).alias("customs_tonnes"), _sum("valor_fob_usd").alias("valor_fob_usd"),
-        _sum("valor_fob_brl").alias("valor_fob_brl"))
+        (total("peso_kg") / 1000).alias("customs_tonnes"), total("valor_fob_usd").alias("valor_fob_usd"),
+        total("valor_fob_brl").alias("valor_fob_brl"))
     # From here on there is one row a month and flow.
     figures = ["port_tonnes", "customs_tonnes", "valor_fob_usd", "valor_fob_brl"]
     rows = tonnes.join(values, ["period", "fluxo"], "full_outer").select(

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import quality
-from tradelake.plans import pipeline
+from tradelake.plans import pipeline, reporting
 from tradelake.session import run_folder, stored
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Landing
 from tradelake.streaming.refresh import incremental_refresh as stream_refresh
+from tradelake.streaming.sums import follow_sums, running_sums
 
 
 def medallion_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +57,14 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     return stream_refresh(spark, root, f"{folder}/lake", f"{folder}/checkpoint")
 
 
+def running_report_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landing listing into stored sums, restart once, and read the sums back."""
+    folder = run_folder(spark, "stream")
+    for _ in range(2):  # the second start finds nothing new
+        follow_sums(spark, root, f"{folder}/lake", f"{folder}/checkpoint")
+    return running_sums(Lake(spark, f"{folder}/lake"))
+
+
 def monthly_scheduled_run(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the month targeted on the latest landing date, strict on sources."""
     return pipeline.monthly_scheduled_run(spark, root, run_folder(spark, "lake"))
@@ -84,6 +93,13 @@ def backfill_resume(spark: SparkSession, root: str, stop_after: str = "2022-12-0
         F.col("fato_balanca_mdic_rows").alias("trade_rows"), F.col("fato_origem_agricola_rows").alias("crop_rows"))
 
 
+def reporting_model_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the reporting model and list what each month of its tables holds."""
+    model = run_folder(spark, "model")
+    reporting.refresh_model(Landing(spark, root), model)
+    return reporting.model_listing(spark, model)
+
+
 def quarantine_records_replay(spark: SparkSession, root: str) -> DataFrame:
     """All rejected rows appended twice as one batch, as after a restart; the table holds them once."""
     lake, landing = Lake(spark, run_folder(spark, "lake")), Landing(spark, root)

@@ -21,7 +21,7 @@ from tradelake.functions.periods import period_from_name
 from tradelake.sources.tables import SCHEMAS
 
 S, I, D, B, L = T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType(), T.LongType()
-DT, TS = T.DateType(), T.TimestampType()
+DT, TS, EXACT = T.DateType(), T.TimestampType(), T.DecimalType(38, 10)
 
 
 def _schema(*fields) -> T.StructType:
@@ -61,6 +61,15 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("crop_status", S)),
     "status/crosswalk_orphans": _schema(("period", DT), ("cultura_conab", S)),
     "status/finished": _schema(("period", DT), ("run", I), ("finished_at", TS)),
+    "sums/trade": _schema(
+        ("period", DT), ("ano", S), ("mes", S), ("fluxo", S), ("pais", S), ("capitulo_ncm", S), ("row_count", L),
+        ("valor_fob_usd", EXACT), ("valor_fob_brl", EXACT), ("peso_kg", EXACT), ("ptax_media_venda", D)),
+    "sums/port": _schema(
+        ("period", DT), ("ano", S), ("mes", S), ("sentido", S), ("mercadoria", S), ("row_count", L),
+        ("volume_toneladas", EXACT), ("ptax_media_venda", D)),
+    "sums/crop": _schema(
+        ("period", DT), ("ano", S), ("mes", S), ("sentido", S), ("mercadoria", S), ("estado", S), ("row_count", L),
+        ("volume_toneladas_estimado", EXACT)),
 }
 
 QUARANTINE_SCHEMA = _schema(

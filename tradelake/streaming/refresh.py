@@ -32,6 +32,11 @@ def refresh_batch(root: str, lake_root: str):
     return run
 
 
+def listing_stream(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The landing listing as a stream of its files."""
+    return spark.readStream.schema(SCHEMAS["landed_files"]).option("pathGlobFilter", glob).parquet(folder)
+
+
 def incremental_refresh(spark: SparkSession, root: str, lake_root: str, checkpoint: str,
                         listing_dir: str | None = None,
                         listing_glob: str = "landed_files*.parquet") -> DataFrame:
@@ -40,10 +45,7 @@ def incremental_refresh(spark: SparkSession, root: str, lake_root: str, checkpoi
     The stream watches `listing_dir` (default: the landing root) for Parquet
     listing files matching `listing_glob`; each new file is a micro-batch.
     """
-    listing_dir = listing_dir or root
-    stream = (spark.readStream.schema(SCHEMAS["landed_files"])
-              .option("pathGlobFilter", listing_glob).parquet(listing_dir))
-    query = (stream.writeStream.foreachBatch(refresh_batch(root, lake_root))
+    query = (listing_stream(spark, listing_dir or root, listing_glob).writeStream.foreachBatch(refresh_batch(root, lake_root))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
