@@ -39,3 +39,14 @@ def test_a_large_document_is_read_whole(spark):
         F.concat(F.lit('{"export": {"data": ['), listed, F.lit("]}}"))).write.text(folder)
     items = bronze.trade_document_items(bronze.read_json_documents(spark, folder, "*.txt"))
     assert items.where("length(country) = 1000000").count() == 140
+
+
+def test_archive_keeps_bytes_and_adds_files_once(spark):
+    """Made-up raw files, read as they are; a second archiving adds only what is new."""
+    folder, dest = run_folder(spark, "raw"), run_folder(spark, "archive")
+    for name, text in {"a": "first", "b": "é\x00second"}.items():
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{folder}/{name}")
+        archive = bronze.archive_binary(bronze.binary_files(spark, folder, "*.txt"), dest)
+    got = {bytes(r.content).decode().strip(): r for r in archive.collect()}
+    assert set(got) == {"first", "é\x00second"} and archive.count() == 2
+    assert all(r.length == len(r.content) and r.path.endswith(".txt") and r.modificationTime for r in got.values())

@@ -54,6 +54,11 @@ def target_period(d: Column, cutoff_day: int = 15) -> Column:
     return F.add_months(F.trunc(d, "MM"), back)
 
 
+def utc_date(time: Column) -> Column:
+    """The date of a point in time in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def month_index(period: Column) -> Column:
     """year * 12 + month - 1: consecutive integers for consecutive months."""
     return F.year(period) * 12 + F.month(period) - 1

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import domain
-from tradelake.functions.periods import month_abbrev, target_period as lag_rule
+from tradelake.functions.periods import month_abbrev, target_period as lag_rule, utc_date
 from tradelake.operators.gold import month_calendar_between
 from tradelake.sources.landing import latest_file_per_period
 
@@ -28,8 +28,8 @@ def with_target_period(df: DataFrame, date_col: str, cutoff_day: int = 15) -> Da
 
 def target_period(landed: DataFrame, cutoff_day: int = 15) -> DataFrame:
     """Reporting month of each landed file's modification date (UTC)."""
-    return with_target_period(landed.select("path", "modification_time"),
-                              "modification_time", cutoff_day).drop("modification_time")
+    return with_target_period(landed.select("path", utc_date(F.col("modification_time")).alias("day")),
+                              "day", cutoff_day).drop("day")
 
 
 def _history_bounds(landed: DataFrame, floor: str, sources) -> DataFrame:

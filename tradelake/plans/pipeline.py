@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tradelake import domain
 from tradelake.operators import gold, quality, silver
-from tradelake.functions.periods import target_period
+from tradelake.functions.periods import target_period, utc_date
 from tradelake.operators.calendar import month_calendar_rows
 from tradelake.operators.validation import SOURCES
 from tradelake.sources.lake import PARTITIONS, TABLE_SCHEMAS, Lake
@@ -260,7 +260,7 @@ def monthly_scheduled_run(spark: SparkSession, root: str, lake_root: str,
     """
     landing = Landing(spark, root)
     if run_date is None:
-        day = landing.landed_files.agg(F.to_date(F.max("modification_time")).alias("d"))
+        day = landing.landed_files.agg(utc_date(F.max("modification_time")).alias("d"))
     else:
         day = spark.range(1).select(F.lit(run_date).cast("date").alias("d"))
     month = _stored_months(landing, day.select(target_period(F.col("d"), cutoff_day)

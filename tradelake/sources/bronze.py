@@ -15,8 +15,11 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +30,23 @@ _BARE_NAN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,\]\}])"
 
 
 def read_json_documents(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
-    """One row per JSON file under `path`: (file_name, modification_time, doc).
+    """One row per JSON file under `path`; see :func:`json_documents`."""
+    return json_documents(spark.read.option("wholetext", True).option("pathGlobFilter", glob)
+                          .option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modification_time"), F.col("value").alias("text")))
 
-    ``doc`` maps the names of the document's members to their JSON texts. Files that do not
-    hold a valid JSON object are dropped (counted as missing).
+
+def json_documents(files: DataFrame) -> DataFrame:
+    """Parse whole documents (file_name, modification_time, text), read from files or stored as rows.
+
+    Returns file_name, modification_time and ``doc``, which maps the names of the document's
+    members to their JSON texts. Texts that are no valid JSON object are dropped (counted as
+    missing).
     """
-    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-           .option("recursiveFileLookup", True).text(path))
-    text = F.when(F.col("value").contains("NaN"), F.regexp_replace("value", _BARE_NAN, "$1null")).otherwise(
-        F.col("value"))
-    docs = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                      F.col("_metadata.file_modification_time").alias("modification_time"),
-                      F.from_json(text, "map<string,string>").alias("doc"))
+    text = F.when(F.col("text").contains("NaN"), F.regexp_replace("text", _BARE_NAN, "$1null")).otherwise(
+        F.col("text"))
+    docs = files.select("file_name", "modification_time", F.from_json(text, "map<string,string>").alias("doc"))
     return docs.where(F.col("doc").isNotNull())
 
 
@@ -95,19 +103,27 @@ def quote_document_items(docs: DataFrame) -> DataFrame:
         _literal(F.col("e"), "cotacaoVenda").alias("cotacao_venda"))
 
 
-def archive_binary(spark: SparkSession, path: str, dest: str, glob: str = "*") -> DataFrame:
-    """Copy raw files under `path` unchanged into a Parquet archive at `dest`.
+def binary_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Raw files under `path`: path, modificationTime, length and content."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", True).load(path))
+
+
+def archive_binary(files: DataFrame, dest: str) -> DataFrame:
+    """Add raw files (see :func:`binary_files`) unchanged to a Parquet archive at `dest`.
 
-    Returns the archive read back: path, modification time, length and bytes.
+    Files are told apart by path and modification time; those the archive has already are not
+    added again. Returns the whole archive.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(path))
-    files.select("path", "modificationTime", "length", "content").write.mode("overwrite") \
-        .parquet(dest)
-    schema = T.StructType([T.StructField("path", T.StringType()),
-                           T.StructField("modificationTime", T.TimestampType()),
-                           T.StructField("length", T.LongType()),
-                           T.StructField("content", T.BinaryType())])
+    spark, key = files.sparkSession, ["path", "modificationTime"]
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+                           T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType())])
+    try:
+        files = files.join(spark.read.schema(schema).parquet(dest).select(*key), key, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    files.select(*schema.fieldNames()).write.mode("append").parquet(dest)
     return spark.read.schema(schema).parquet(dest)
 
 
@@ -122,6 +138,7 @@ CELL_SCHEMA = T.StructType([
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+BATCH_CELLS = 50_000
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -150,58 +167,71 @@ def _cell_value(c, shared: list[str]):
     return None, float(v.text)
 
 
-def parse_workbook(name: str, content: bytes) -> list[tuple]:
+def _shared_strings(book: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in book.namelist():
+        return []
+    texts = []
+    with book.open("xl/sharedStrings.xml") as part:
+        for _, node in ET.iterparse(part):
+            if node.tag == f"{{{_NS['m']}}}si":
+                texts.append("".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t")))
+                node.clear()
+    return texts
+
+
+def _rows(book: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, tuple]]]:
+    """The rows of a sheet as they are read: number and cells by column."""
+    with book.open(part) as sheet:
+        for _, node in ET.iterparse(sheet):
+            if node.tag == f"{{{_NS['m']}}}row":
+                cells = {}
+                for cell in node.iter(f"{{{_NS['m']}}}c"):
+                    letters, number = _REF.match(cell.get("r")).groups()
+                    cells[_col_index(letters)] = _cell_value(cell, shared)
+                if cells:
+                    yield int(number), cells
+                node.clear()
+
+
+def parse_workbook(name: str, content: bytes) -> Iterator[tuple]:
     """Every sheet of one workbook as long cell records (pandas-style headers).
 
-    Row 1 is the header; a blank header cell is named `Unnamed: <col>`. Every
-    data row gets a record for every column of its sheet, blanks as nulls.
+    Row 1 is the header; a blank header cell is named `Unnamed: <col>`. Every data row gets a
+    record for every column of its sheet, blanks as nulls. A sheet is read twice, first for its
+    columns, and no more than one row of it is held at a time.
     """
-    out = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
-                      for si in root.findall("m:si", _NS)]
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = _shared_strings(book)
+        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         target = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        for sheet_idx, sh in enumerate(book.find("m:sheets", _NS).findall("m:sheet", _NS)):
-            rid = sh.get(f"{{{_NS['r']}}}id")
-            part = target[rid].lstrip("/")
-            part = part if part.startswith("xl/") else "xl/" + part
-            grid: dict[int, dict[int, tuple]] = {}
-            for row in ET.fromstring(z.read(part)).iter(f"{{{_NS['m']}}}c"):
-                letters, num = _REF.match(row.get("r")).groups()
-                grid.setdefault(int(num), {})[_col_index(letters)] = _cell_value(row, shared)
-            cols = sorted({c for cells in grid.values() for c in cells})
-            header_row = grid.get(1, {})
-            headers = {}
-            for c in cols:
-                text, number = header_row.get(c, (None, None))
-                label = text if text not in (None, "") else (
-                    None if number is None else repr(number))
-                headers[c] = label if label is not None else f"Unnamed: {c}"
-            for r in sorted(k for k in grid if k > 1):
-                for c in cols:
-                    text, number = grid[r].get(c, (None, None))
-                    out.append((name, sheet_idx, sh.get("name"), r - 1, c, headers[c],
-                                text if text != "" else None, number))
-    return out
+        sheets = ET.fromstring(book.read("xl/workbook.xml")).find("m:sheets", _NS).findall("m:sheet", _NS)
+        for sheet_idx, sheet in enumerate(sheets):
+            part = "xl/" + target[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/").removeprefix("xl/")
+            headers: dict[int, str] = {}
+            for row, cells in _rows(book, part, shared):
+                for col, (text, number) in cells.items():
+                    label = text or (None if number is None else repr(number))
+                    if row == 1 and label is not None:
+                        headers[col] = label
+                    headers.setdefault(col, f"Unnamed: {col}")
+            for row, cells in _rows(book, part, shared):
+                if row > 1:
+                    for col in sorted(headers):
+                        text, number = cells.get(col, (None, None))
+                        yield name, sheet_idx, sheet.get("name"), row - 1, col, headers[col], text or None, number
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:
     """Cells of every sheet of every workbook in a (path, content) binary DataFrame.
 
-    Workbooks are unzipped and read in Python workers, one batch of files at a
-    time; the resulting long rows go back to Spark for everything else.
+    Workbooks are unzipped and read in Python workers, which pass their cells on in batches of
+    bounded size; the resulting long rows go back to Spark for everything else.
     """
     def parse(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend(parse_workbook(path.rsplit("/", 1)[-1], bytes(content)))
-            yield pd.DataFrame(rows, columns=CELL_SCHEMA.fieldNames())
+                cells = parse_workbook(path.rsplit("/", 1)[-1], bytes(content))
+                while rows := list(islice(cells, BATCH_CELLS)):
+                    yield pd.DataFrame(rows, columns=CELL_SCHEMA.fieldNames())
 
     return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.domain import MONTHS, SOURCE_FILES
-from tradelake.functions.periods import file_name_of, month_number
+from tradelake.functions.periods import file_name_of, month_number, utc_date
 
 
 def _dated_name_pattern(prefix: str, ext: str) -> str:
@@ -75,14 +75,11 @@ def landing_listing(landed: DataFrame, source_files: dict = SOURCE_FILES) -> Dat
         "source", "period", F.col("path").alias("effective_path"))
     # One row per (source, period): bounded by the number of months.
     joined = dated.join(F.broadcast(effective), ["source", "period"], "left")
-    lag_seconds = F.unix_timestamp("modification_time") - F.unix_timestamp(
-        F.col("period").cast("timestamp"))
     return joined.select(
         "path", "source", "period",
         F.when(F.col("period").isNotNull(), F.col("path") != F.col("effective_path"))
         .alias("superseded"),
-        F.when(F.col("period").isNotNull(), F.floor(lag_seconds / 86400).cast("int"))
-        .alias("lag_days"),
+        F.date_diff(utc_date(F.col("modification_time")), "period").alias("lag_days"),
     )
 
 
