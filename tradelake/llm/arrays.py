@@ -88,9 +88,11 @@ def _powers(n: int) -> list[np.ndarray]:
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums of byte times power, from which the hash of any span follows."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(len(data))[0][: len(data)],
-              out=sums[1:])
-    return sums
+    terms = sums[1:]  # in place, as texts are long
+    terms[:] = data
+    terms += np.uint64(1)
+    terms *= _powers(len(data))[0][: len(data)]
+    return np.cumsum(sums, out=sums)
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:

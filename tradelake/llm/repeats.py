@@ -19,8 +19,9 @@ from tradelake.llm.arrays import distinct, prefix_sums, ranges, span_hashes, tex
 
 LENGTH = 50
 SEED = 20
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20  # a task needs about 80 times as much memory
 STRIDE = 16
+MERGED_STRINGS, COMPARED_STRINGS = 1 << 20, 1 << 16  # sorted, and compared, at a time
 
 
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,30 +32,35 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     Also returns where in the order a new prefix begins.
     """
     n = len(text)
-    keys = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
-    for bits in (8, 16, 32):
-        step = bits // 8
-        keys = (keys[:-step] << np.uint64(bits)) | keys[step:]
-    keys = keys[:n]
-    order = np.argsort(keys)
-    ordered = keys[order]
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    keys = np.zeros(n, np.uint64)
+    for i in range(8):
+        keys <<= np.uint64(8)
+        keys |= padded[i: n + i]
+    order = np.argsort(keys).astype(np.int32)
+    keys = keys[order]
     new = np.ones(n, bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    group = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    rank = np.full(n + depth * 2, -1)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    del keys
+    rows, done = np.arange(n, dtype=np.int32), 8
+    group = np.maximum.accumulate(np.where(new, rows, np.int32(0)))
+    rank = np.full(n + depth * 2, -1, np.int32)
     rank[order] = group
-    rows, done = np.arange(n), 8
     while done < depth and len(rows):
         rows = rows[~(new[rows] & np.append(new[rows[1:]], True))]
         if not len(rows):
             break
-        suffixes, groups = order[rows], group[rows]
-        keys = groups * (n + 1) + rank[suffixes + done] + 1
+        suffixes = order[rows]
+        keys = group[rows].astype(np.int64)
+        keys *= n + 1
+        keys += rank[suffixes + done] + 1
         resort = np.argsort(keys)
         order[rows] = suffixes[resort]
         keys = keys[resort]
+        del suffixes, resort
         new[rows] = np.append(True, keys[1:] != keys[:-1])
-        group[rows] = np.maximum.accumulate(np.where(new[rows], rows, 0))
+        del keys
+        group[rows] = np.maximum.accumulate(np.where(new[rows], rows, np.int32(0)))
         rank[order[rows]] = group[rows]
         done *= 2
     return order, new
@@ -69,16 +75,16 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, new: np.ndarray, depth:
     """
     n = len(text)
     padded = np.concatenate([text.astype(np.int16), np.full(depth + 1, -1, np.int16)])
-    before = np.full(n, -1)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
     equal = np.empty(n, bool)
     equal[order] = ~new
-    shared = np.where(equal, depth, 0)
-    carried = np.zeros(n + 1, np.int64)
+    shared = np.where(equal, np.int16(depth), np.int16(0))
+    carried = np.zeros(n + 1, np.int16)
     for walk in range(STRIDE):
         at = np.arange(walk, n, STRIDE)
         at = at[~equal[at] & (before[at] >= 0)]
-        length = np.maximum(carried[at - 1] - 1, 0) if walk else np.zeros(len(at), np.int64)
+        length = np.maximum(carried[at - 1] - 1, 0).astype(np.int64) if walk else np.zeros(len(at), np.int64)
         live = np.arange(len(at))
         while len(live):
             a, b, have = at[live], before[at[live]], length[live]
@@ -98,7 +104,7 @@ def names(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     width, want = 1, LENGTH - SEED + 1
     while width < want:  # the smallest of ever more neighbouring hashes
         step = min(width, want - width)
-        least = np.minimum(least[:-step], least[step:])
+        least = np.minimum(least[:-step], least[step:], out=least[:-step])
         width += step
     return starts, least[starts]
 
@@ -180,21 +186,22 @@ def shard_repeats(key: str, bits: int):
         elsewhere = np.repeat(outside, lengths)
         wanted = np.repeat(outside | np.isin(name[heads], value[times > 1]), lengths)
         starts, name, elsewhere = starts[wanted], name[wanted], elsewhere[wanted]
-        doc = np.searchsorted(shard.bounds, starts, "right") - 1
+        doc = (np.searchsorted(shard.bounds, starts, "right") - 1).astype(np.int32)
+        del wanted, outside
         covered = np.zeros(len(starts), bool)
         if len(starts):
             # Copy the wanted stretches together, each a document's run of strings.
             new = np.flatnonzero(changes(starts - np.arange(len(starts))))
             lengths = np.diff(np.append(new, len(starts))) + LENGTH - 1
             text = shard.data[ranges(starts[new], lengths)]
-            row = np.full(len(text), -1)
-            row[np.arange(len(starts)) + np.repeat(np.arange(len(new)) * (LENGTH - 1),
-                                                   lengths - LENGTH + 1)] = np.arange(len(starts))
             order, new_prefix = suffix_array(text, LENGTH)
             new_string = common_prefixes(text, order, new_prefix, LENGTH)[order] < LENGTH
+            row = np.full(len(text), -1, np.int32)
+            row[ranges(np.cumsum(lengths) - lengths, lengths - LENGTH + 1)] = np.arange(len(starts), dtype=np.int32)
             ordered = row[order]
+            del text, order, new_prefix, row
             inside = ordered >= 0
-            same = np.cumsum(new_string)[inside]
+            same = np.cumsum(new_string, dtype=np.int32)[inside]
             ordered = ordered[inside]
             first = np.full(int(same[-1]) + 1, np.iinfo(np.int64).max)
             np.minimum.at(first, same, shard.order[doc[ordered]])
@@ -230,29 +237,44 @@ PIECES = pa.schema([("bucket", pa.int64()), ("shard", pa.int64()), ("docs", pa.b
 
 
 def merged_repeats(table: pa.Table) -> pa.Table:
-    """Look every string up in the sorted strings of all shards: earlier documents' win."""
-    found = table.select(["shard", "docs", "starts", "sizes", "text"]).to_pylist()
-    out = [r for r in found if not r["text"]]
-    keys, owners = [], []
-    pieces = [r for r in found if r["text"]]
-    for r in pieces:
-        sizes = np.frombuffer(r["sizes"], np.int64)
-        data = np.frombuffer(r["text"], np.uint8)
+    """Look every string up in the sorted strings of all shards: earlier documents' win.
+
+    Strings are sorted by a hash, a part of all hash values at a time, and those that an earlier
+    document seems to have are compared byte by byte.
+    """
+    rows = table.select(["shard", "docs", "starts", "sizes"]).to_pylist()
+    data, bounds = text_bytes(table["text"].combine_chunks())
+    pieces = np.flatnonzero(np.diff(bounds))
+    counts = np.array([sum(np.frombuffer(rows[r]["sizes"], np.int64) - LENGTH + 1) for r in pieces], np.int64)
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    keys, place = np.empty(edges[-1], np.uint64), np.empty(edges[-1], np.int32)
+    owner = np.empty(edges[-1], np.int64)
+    for r, low, high in zip(pieces, edges, edges[1:]):
+        sizes = np.frombuffer(rows[r]["sizes"], np.int64)
         at = ranges(np.cumsum(sizes) - sizes, sizes - LENGTH + 1)
-        keys.append(span_hashes(prefix_sums(data), at, at + LENGTH))
-        owners.append(np.repeat(np.frombuffer(r["docs"], np.int64), sizes - LENGTH + 1))
-    if pieces:
-        every, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(every)
-        new = np.flatnonzero(changes(every[order]))
-        ordered, first = every[order][new], np.minimum.reduceat(owner[order], new)
-    for r, key, own in zip(pieces, keys, owners):
-        hit = np.flatnonzero(first[np.searchsorted(ordered, key)] < own)
+        keys[low:high] = span_hashes(prefix_sums(data[bounds[r]: bounds[r + 1]]), at, at + LENGTH)
+        place[low:high] = at + bounds[r]
+        owner[low:high] = np.repeat(np.frombuffer(rows[r]["docs"], np.int64), sizes - LENGTH + 1)
+    covered = np.zeros(len(keys), bool)
+    parts = np.uint64(len(keys) // MERGED_STRINGS + 1)
+    for part in range(int(parts)):
+        own = np.flatnonzero(keys % parts == part) if parts > 1 else np.arange(len(keys))
+        own = own[np.lexsort((owner[own], keys[own]))]
+        new = changes(keys[own]) if len(own) else np.zeros(0, bool)
+        first = own[np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))]
+        later = owner[first] < owner[own]
+        first, own = first[later], own[later]
+        for low in range(0, len(own), COMPARED_STRINGS):
+            one, other = (place[x[low: low + COMPARED_STRINGS], None] + np.arange(LENGTH, dtype=np.int32) for x in (first, own))
+            covered[own[low: low + COMPARED_STRINGS]] = (data[one] == data[other]).all(axis=1)
+    out = [r for r, text in zip(rows, np.diff(bounds)) if not text]
+    for r, low, high in zip(pieces, edges, edges[1:]):
+        hit = np.flatnonzero(covered[low:high])
         if len(hit):
-            sizes = np.frombuffer(r["sizes"], np.int64)
-            start = ranges(np.frombuffer(r["starts"], np.int64), sizes - LENGTH + 1)[hit]
+            sizes = np.frombuffer(rows[r]["sizes"], np.int64)
+            start = ranges(np.frombuffer(rows[r]["starts"], np.int64), sizes - LENGTH + 1)[hit]
             new = np.flatnonzero(changes(start - np.arange(len(hit))))
-            out.append({"shard": r["shard"], "starts": start[new].tobytes(),
+            out.append({"shard": rows[r]["shard"], "starts": start[new].tobytes(),
                         "sizes": (np.diff(np.append(new, len(hit))) + LENGTH - 1).tobytes()})
     return pa.table({"shard": pa.array([r["shard"] for r in out], pa.int64()),
                      **{c: pa.array([r[c] for r in out], pa.binary()) for c in ("starts", "sizes")}})
