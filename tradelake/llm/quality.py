@@ -67,12 +67,17 @@ class Leader:
 
 
 def score(column: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """The probability of good quality: a sparse dot product for each text."""
+    """The probability of good quality: a sparse dot product for each text.
+
+    Each text is added up on its own, so its score does not depend on the texts around it.
+    """
     slots, rows = features(column)
     values = weights[slots]
     values[slots == BIAS] = 0
-    sums = np.concatenate([[0.0], np.cumsum(values)])
-    return probability(weights[BIAS] + (sums[rows[1:]] - sums[rows[:-1]]) / np.sqrt(np.maximum(np.diff(rows), 1)))
+    sums, lengths = np.zeros(len(column)), np.diff(rows)
+    if len(values):
+        sums[lengths > 0] = np.add.reduceat(values, rows[:-1][lengths > 0])
+    return probability(weights[BIAS] + sums / np.sqrt(np.maximum(lengths, 1)))
 
 
 def held_out(key: str) -> Column:
@@ -84,7 +89,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> np.ndarray
     """Learn from a bounded sample of the labelled texts outside the held-out quarter.
 
     The sample is the ``SAMPLE_ROWS`` labelled keys with the smallest hashes (all, if fewer),
-    so a task can read it once in that order. Rows without a label or key are ignored.
+    so a task can read it once in that order. Rows without a label or key are ignored. Without
+    labelled documents all weights are 0, and every text then scores one half.
     """
     sample = (labels.where(F.col("quality").isNotNull() & F.col(key).isNotNull() & ~held_out(key))
               .select(key, "quality").withColumn("_order", F.xxhash64(key))
@@ -100,8 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> np.ndarray
 
     # The sample is at most SAMPLE_ROWS short rows, so it may be sent to every task.
     rows = docs.select(key, "text").join(F.broadcast(sample), key).select("_order", "text", "quality")
-    weights = rows.repartition(1).sortWithinPartitions("_order", "text").mapInArrow(run, "w binary").first()[0]
-    return np.frombuffer(weights)
+    weights = rows.repartition(1).sortWithinPartitions("_order", "text").mapInArrow(run, "w binary").first()
+    return np.frombuffer(weights[0]) if weights else np.zeros(SLOTS)
 
 
 def classify(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
@@ -110,12 +116,12 @@ def classify(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD)
     Whole texts are scored, and nothing but the text. Null and empty texts get the score of
     a text without words. All rows and columns stay; columns with the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
     rest = docs.drop("score", "predicted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            scores = pa.array(score(block.column("text"), shared.value).astype(np.float64))
+            scores = pa.array(score(block.column("text"), shared.value))
             yield pa.RecordBatch.from_arrays([*block.columns, scores], names=[*block.schema.names, "score"])
 
     schema = T.StructType([*rest.schema.fields, T.StructField("score", T.DoubleType())])
