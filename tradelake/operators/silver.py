@@ -18,15 +18,19 @@ def _published_valid(landing: Landing, source: str) -> DataFrame:
     return rows.join(F.broadcast(published_periods(landing, source)), "period", "left_semi")
 
 
-def trade_silver(landing: Landing) -> DataFrame:
-    """Silver trade rows with their `period`."""
-    if landing.lake is not None:
-        return _published_valid(landing, "trade")
-    return _published_valid(landing, "trade").select(
+def trade_columns(rows: DataFrame) -> DataFrame:
+    """Checked trade rows in the layout of silver."""
+    return rows.select(
         "period", F.col("ano_ref").alias("ano"), F.col("mes_ref").alias("mes"), "fluxo", "pais",
         "valor_fob_usd", "peso_kg", "concm", "co_ncm", "ncm")
 
 
+def trade_silver(landing: Landing) -> DataFrame:
+    """Silver trade rows with their `period`."""
+    rows = _published_valid(landing, "trade")
+    return rows if landing.lake is not None else trade_columns(rows)
+
+
 def fx_silver(landing: Landing) -> DataFrame:
     if landing.lake is not None:
         return _published_valid(landing, "fx")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import (
-    calendar, contracts, documents, gold, measures, port, quality, reports, silver, validation,
+    calendar, contracts, documents, gold, measures, outliers, port, quality, reports, silver, validation,
 )
 from tradelake.plans import pipeline
 from tradelake.session import run_folder, stored
@@ -357,6 +357,11 @@ def trade_season_fx_drivers(spark, root) -> DataFrame:
     return measures.season_and_rate_shares(_trade_sums(spark, root))
 
 
+def unit_value_outliers(spark, root) -> DataFrame:
+    """Customs rows whose price per kilogram is far from usual for their chapter."""
+    return outliers.unit_value_outliers(_fact_trade(spark, root))
+
+
 def port_customs_reconciliation(spark, root) -> DataFrame:
     """Port tonnes and customs values per month and flow, and whether both moved the same way."""
     landing = _landing(spark, root)

@@ -806,6 +806,43 @@ FROM both_facts n LEFT JOIN both_facts b
     {_total("valor_fob_usd")} AS valor_fob_usd, {_total("valor_fob_brl")} AS valor_fob_brl
     FROM fact_trade GROUP BY ALL) USING (period, fluxo))\nSELECT n.period""", 1)
 
+UNIT_VALUE_OUTLIERS = _over_silver(f"""SELECT ano, mes, fluxo, pais, ncm, capitulo_ncm, valor_fob_usd, peso_kg,
+  valor_fob_usd / peso_kg AS usd_per_kg, exp(m) AS usual_usd_per_kg, 0.6745 * (x - m) / d AS score
+FROM (SELECT *, median(abs(x - m)) OVER (PARTITION BY fluxo, capitulo_ncm) AS d FROM (
+  SELECT *, median(x) OVER (PARTITION BY fluxo, capitulo_ncm) AS m FROM (
+    SELECT *, ln(valor_fob_usd / peso_kg) AS x FROM {FACT_BY_CHAPTER} WHERE valor_fob_usd > 0 AND peso_kg > 0)))
+WHERE d >= 1e-9 AND abs(0.6745 * (x - m) / d) > 3.5""")
+
+TRADE_STAR_SCHEMA = _over_silver(f"""SELECT pais, fluxo, spellings, products, months, row_count, valor_fob_usd,
+  valor_fob_brl, peso_kg
+FROM (SELECT partner, fluxo, count(DISTINCT coalesce('=' || ncm, '')) AS products, count(DISTINCT period) AS months,
+    count(*) AS row_count, {_total("valor_fob_usd")} AS valor_fob_usd, {_total("valor_fob_brl")} AS valor_fob_brl,
+    {_total("peso_kg")} AS peso_kg
+  FROM (SELECT *, lower({_collapse("nfc_normalize(pais)")}) AS partner FROM fact_trade) GROUP BY ALL)
+JOIN (SELECT partner, count(*) AS spellings, first(pais ORDER BY n DESC, encode(pais)) AS pais
+  FROM (SELECT lower({_collapse("nfc_normalize(pais)")}) AS partner, pais, count(*) AS n FROM fact_trade GROUP BY ALL)
+  GROUP BY partner) USING (partner)""")
+
+_OLDER_LAYOUT = """(SELECT * REPLACE (coalesce(country, pais) AS country, coalesce(metric_fob, vl_fob) AS metric_fob)
+  FROM trade_eff)"""
+
+LEGACY_LAYOUT_RECOVERY = f"""WITH {SILVER_CTES}, {_trade_checked("again", _OLDER_LAYOUT)},
+counted AS (
+  SELECT *, rejected - still AS recovered, attempted = 0 OR still * 100.0 / attempted <= 5 AS passes FROM (
+    SELECT period, count(*) AS attempted, count(*) FILTER (len(errors) > 0) AS rejected,
+      {_total("valor_fob_usd", "len(errors) = 0")} AS usd FROM trade_chk GROUP BY period)
+  JOIN (SELECT period, count(*) FILTER (len(errors) > 0) AS still, {_total("valor_fob_usd", "len(errors) = 0")} AS usd_after
+    FROM again GROUP BY period) USING (period)
+)
+SELECT period, attempted, rejected, recovered, coalesce(usd_after, 0) - coalesce(usd, 0) AS recovered_usd,
+  rejected * 100.0 / attempted <= 5 AND attempted > rejected AS published_before,
+  passes AND attempted > still AS published_after,
+  CASE WHEN passes AND attempted > still THEN attempted - still ELSE 0 END AS silver_rows
+FROM counted"""
+
+# Reference SQL of runs that write a lake or a star of their own.
+RUNS = {"trade_star_schema": TRADE_STAR_SCHEMA, "legacy_layout_recovery": LEGACY_LAYOUT_RECOVERY}
+
 # Reference SQL by output name.
 QUERIES = {
     "latest_file_per_period": LATEST_FILE_PER_PERIOD,
@@ -870,4 +907,5 @@ QUERIES = {
     "port_measures_by_grain": PORT_MEASURES_BY_GRAIN,
     "trade_season_fx_drivers": TRADE_SEASON_FX_DRIVERS,
     "port_customs_reconciliation": PORT_CUSTOMS_RECONCILIATION,
+    "unit_value_outliers": UNIT_VALUE_OUTLIERS,
 }

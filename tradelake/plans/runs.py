@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators import quality
-from tradelake.plans import pipeline, reporting
+from tradelake.operators import gold, quality, star
+from tradelake.plans import pipeline, recovery, reporting
 from tradelake.session import run_folder, stored
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Landing
@@ -100,6 +100,20 @@ def reporting_model_refresh(spark: SparkSession, root: str) -> DataFrame:
     return reporting.model_listing(spark, model)
 
 
+def trade_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Store the trade fact as a star and report each partner from it."""
+    folder = run_folder(spark, "star")
+    star.write_star(stored(gold.fact_trade_fx(Landing(spark, root)), "trade-fact"), folder)
+    return star.partner_report(spark, folder)
+
+
+def legacy_layout_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Publish trade, then take back rejected rows of the older layout; what each month gained."""
+    landing, lake = Landing(spark, root), Lake(spark, run_folder(spark, "lake"))
+    pipeline.publish_source(landing, lake, "trade")
+    return recovery.recover_older_layout(landing, lake)
+
+
 def quarantine_records_replay(spark: SparkSession, root: str) -> DataFrame:
     """All rejected rows appended twice as one batch, as after a restart; the table holds them once."""
     lake, landing = Lake(spark, run_folder(spark, "lake")), Landing(spark, root)
