@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tradelake.llm.arrays import blocks
+from tradelake.llm.arrays import blocks, ranges
 
 WORD_END = " "  # never part of a pre-token: the byte alphabet has no space
 NEVER = 1 << 40  # later than any merge
@@ -97,10 +97,12 @@ class PrefixEncoder:
         if settings["decoder"] is not None or not suffix or not split["invert"]:
             raise ValueError("needs a word-end suffix, matched pre-tokens and no decoder")
         self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
-        self.pieces_of = regex.compile(split["pattern"]["Regex"]).findall
+        self.pieces_of = regex.compile(f"{split['pattern']['Regex']}|{WORD_END}").findall
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special)) or '$^'})").split
-        self.alphabet = byte_alphabet()
+        special = re.compile(f"({'|'.join(map(re.escape, self.special)) or '$^'})")
+        self.special_split, self.special_marks = special.split, special.search
+        self.alphabet = np.array([ord(c) for _, c in sorted(byte_alphabet().items())])
+        self.alphabet[ord(WORD_END)] = ord(WORD_END)
         vocab = model["vocab"]
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         count = max(names) + 1
@@ -110,7 +112,7 @@ class PrefixEncoder:
                              token for name, token in vocab.items()})
         self._load_merges([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], count)
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = {WORD_END: b""}
 
     def _load_suffixes(self, tokens: dict[str, int]) -> None:
         """An automaton that reads backwards and accepts the tokens that end at a position."""
@@ -190,12 +192,12 @@ class PrefixEncoder:
         return meets
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pre-tokens, written in the byte alphabet, as little-endian 32-bit integers."""
-        text = WORD_END.join(pieces) + WORD_END
-        end, token = self._suffix_tokens(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64))
+        """Ids of pre-tokens as little-endian 32-bit integers."""
+        text = np.frombuffer((WORD_END.join(pieces) + WORD_END).encode(), np.uint8)
+        stops = np.flatnonzero(text == ord(WORD_END)) + 1
+        lengths = np.diff(stops, prepend=0)
+        end, token = self._suffix_tokens(self.alphabet[text])
         start = end - self.size[token]
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
-        stops = np.cumsum(lengths)
         first = np.repeat(stops - lengths, lengths)  # where the piece of each position begins
         depth = end - first[start]
         order = np.argsort(depth, kind="stable")
@@ -219,44 +221,66 @@ class PrefixEncoder:
         cuts = [0, *(4 * np.searchsorted(ends, stops, "right")).tolist()]
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
-    def _pieces(self, word: str) -> list[str | int]:
-        """The pre-tokens of a word, in the byte alphabet; special tokens are their ids."""
-        out: list[str | int] = []
-        for part in self.special_split(word) if "<" in word else (word,):
-            if part in self.special:
-                out.append(self.special[part])
-            elif part.isascii() and part.isprintable():
-                low = part.lower()
-                out += [low] if low.isalpha() else self.pieces_of(low)
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each pre-token; only those not seen before are encoded."""
+        every = set(pieces)
+        new = [p for p in every if p not in self.pieces]
+        if len(self.pieces) + len(new) > KNOWN_WORDS:
+            self.pieces = {WORD_END: b""}
+            new = list(every - {WORD_END})
+        if new:
+            self.pieces.update(zip(new, self.encode_pieces(new)))
+        return list(map(self.pieces.__getitem__, pieces))
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words without special tokens.
+
+        The words are normalised and split as one text: nothing reaches over a space.
+        """
+        text = "".join([w + WORD_END for w in words])
+        pieces = self.pieces_of(text.lower() if text.isascii() else self.normalize(text))
+        ids = self._piece_ids(pieces)
+        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+        ends = ends[np.fromiter(map(WORD_END.__eq__, pieces), bool, len(pieces))].tolist()
+        joined = b"".join(ids)
+        return (joined[a:b] for a, b in zip([0, *ends[:-1]], ends))
+
+    def _marked_ids(self, word: str) -> bytes:
+        """Ids of a word that holds special tokens."""
+        return b"".join(self.special[part].to_bytes(4, "little") if part in self.special else
+                        b"".join(self._word_ids([part])) for part in self.special_split(word) if part)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words and remember their ids."""
+        letters, plain, other = [], [], []
+        for word in words:
+            if "<" in word and self.special_marks(word):
+                self.words[word] = self._marked_ids(word)
+            elif word.isascii():
+                (letters if word.isalpha() else plain).append(word)
             else:
-                out += [p.encode().decode("latin-1").translate(self.alphabet)
-                        for p in self.pieces_of(self.normalize(part))]
-        return out
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Encode the words that are not known yet."""
-        new = list(set(filterfalse(self.words.__contains__, chain.from_iterable(texts))))
-        if len(self.words) + len(new) > KNOWN_WORDS:
-            self.words.clear()
-            new = list(set(chain.from_iterable(texts)))
-        split = [self._pieces(w) for w in new]
-        every = {p for parts in split for p in parts if isinstance(p, str)}
-        pieces = [p for p in every if p not in self.pieces]
-        if len(self.pieces) + len(pieces) > KNOWN_WORDS:
-            self.pieces.clear()
-            pieces = list(every)
-        if pieces:
-            self.pieces.update(zip(pieces, self.encode_pieces(pieces)))
-        for word, parts in zip(new, split):
-            self.words[word] = self.pieces[parts[0]] if len(parts) == 1 and parts[0] in self.pieces \
-                else b"".join(self.pieces[p] if isinstance(p, str) else
-                              p.to_bytes(4, "little") for p in parts)
+                other.append(word)
+        self.words.update(zip(letters, self._piece_ids([w.lower() for w in letters])))
+        for group in (plain, other):
+            self.words.update(zip(group, self._word_ids(group)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers; null is an empty text."""
-        words = [split_words(t or "") for t in texts]
-        self.learn(words)
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+        split = [split_words(t or "") for t in texts]
+        coded = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self.words]
+        if len(self.words) + len(new) > KNOWN_WORDS:
+            self.words.clear()
+            new = words
+        self.learn(new)
+        ids = list(map(self.words.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        used = coded.indices.to_numpy()
+        flat = np.frombuffer(b"".join(ids), "<i4")[ranges((np.cumsum(sizes) - sizes)[used], sizes[used])]
+        ends = np.cumsum([0, *map(len, split)])
+        ends = np.append(0, np.cumsum(sizes[used]))[ends].tolist()
+        return [flat[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Token texts joined by a space, as a tokenizer without a decoder does."""
