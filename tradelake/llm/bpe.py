@@ -262,7 +262,7 @@ class PrefixEncoder:
                 other.append(word)
         self.words.update(zip(letters, self._piece_ids([w.lower() for w in letters])))
         for group in (plain, other):
-            self.words.update(zip(group, self._word_ids(group)))
+            self.words.update(zip(group, self._word_ids(group), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers; null is an empty text."""

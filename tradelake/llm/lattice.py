@@ -20,9 +20,9 @@ from tradelake.llm.components import connected_components, local_components, mee
 from tradelake.llm.forest import matrix, usable
 from tradelake.session import stored
 
-TABLES = 8
-PROBES = 2  # neighbouring cells; with eight tables, about 2 in 100,000 pairs at 0.95 never meet
-SCALE = 2.0  # lattice spacing against projections of unit vectors
+TABLES = 10
+PROBES = 2  # neighbouring cells; with ten tables, about 5 in 100,000 pairs at 0.95 never meet
+SCALE = 1.4  # lattice spacing against projections of unit vectors; random pairs rarely meet
 
 # The 240 shortest lattice vectors, which lead to the neighbouring cells.
 NEIGHBOURS = np.array(
