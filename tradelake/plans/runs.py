@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators import gold, quality, star
-from tradelake.plans import pipeline, recovery, reporting
+from tradelake.plans import history, pipeline, recovery, reporting
 from tradelake.session import run_folder, stored
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Landing
@@ -100,6 +100,11 @@ def reporting_model_refresh(spark: SparkSession, root: str) -> DataFrame:
     return reporting.model_listing(spark, model)
 
 
+def publication_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's figures were at any time, and which sources changed them."""
+    return history.publication_history(Landing(spark, root))
+
+
 def trade_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Store the trade fact as a star and report each partner from it."""
     folder = run_folder(spark, "star")
