@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tradelake.llm.arrays import blocks, ranges
+from tradelake.llm.arrays import blocks, prefix_sums, ranges, span_hashes, text_bytes
 
 WORD_END = " "  # never part of a pre-token: the byte alphabet has no space
 NEVER = 1 << 40  # later than any merge
 KNOWN_WORDS = 500_000
 
-# str.split() also splits at these four controls, which the tokenizer keeps inside words.
+# Arrow also splits at these four controls, which the tokenizer keeps inside words.
 _CONTROLS = "\x1c\x1d\x1e\x1f"
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
-def split_words(text: str) -> list[str]:
-    """The parts of a text between white space; no token reaches over white space."""
-    if any(c in text for c in _CONTROLS):
-        return [w for w in _WHITE.split(text) if w]
-    return text.split()
+def split_words(texts: pa.Array) -> pa.Array:
+    """The parts of each text between white space; no token reaches over white space."""
+    if pc.any(pc.match_substring_regex(texts, f"[{_CONTROLS}]")).as_py():
+        return pa.array([_WHITE.split(t) for t in texts.to_pylist()], pa.list_(pa.large_string()))
+    return pc.utf8_split_whitespace(texts)
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -82,11 +81,88 @@ class PairTable:
         return out
 
 
+class KnownIds:
+    """The ids of strings encoded before, in flat arrays, which need far less memory than objects.
+
+    Strings are looked up by a hash and then compared byte by byte. ``encode`` gives the ids of
+    new ones and how many each has. Beyond ``KNOWN_WORDS`` strings all are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.clear(0)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def clear(self, count: int) -> None:
+        """Forget all strings and make room for at least ``count`` new ones."""
+        self.bits = (2 * max(count, KNOWN_WORDS)).bit_length()
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        self.hashes, self.text, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, np.int32)
+        self.text_ends, self.id_ends = np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _find(self, data: np.ndarray, bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The number of each string, or -1."""
+        found = np.full(len(hashes), -1, np.int64)
+        rows, slot = np.arange(len(hashes)), (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        while len(rows):
+            at = self.slots[slot]
+            there = at >= 0
+            rows, slot, at = rows[there], slot[there], at[there]
+            same = self.hashes[at] == hashes[rows]
+            found[rows[same]] = at[same]
+            rows, slot = rows[~same], (slot[~same] + 1) & (len(self.slots) - 1)
+        rows = np.flatnonzero(found >= 0)
+        start, size = self.text_ends[found[rows]], np.diff(bounds)[rows]
+        equal = self.text_ends[found[rows] + 1] - start == size
+        found[rows[~equal]] = -1
+        rows, start, size = rows[equal], start[equal], size[equal]
+        differ = np.flatnonzero(self.text[ranges(start, size)] != data[ranges(bounds[rows], size)])
+        found[rows[np.searchsorted(np.cumsum(size), differ, "right")]] = -1
+        return found
+
+    def _add(self, data: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, rows: np.ndarray,
+             ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Remember the strings of some rows and return their numbers."""
+        numbers = np.arange(len(self), len(self) + len(rows))
+        lengths = np.diff(bounds)[rows]
+        self.hashes = np.append(self.hashes, hashes[rows])
+        self.text = np.append(self.text, data[ranges(bounds[rows], lengths)])
+        self.text_ends = np.append(self.text_ends, self.text_ends[-1] + np.cumsum(lengths))
+        self.ids = np.append(self.ids, ids)
+        self.id_ends = np.append(self.id_ends, self.id_ends[-1] + np.cumsum(sizes))
+        left, slot = numbers, (hashes[rows] >> np.uint64(64 - self.bits)).astype(np.int64)
+        while len(left):  # one string takes a free slot; the others try the next
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            lost = self.slots[slot] != left
+            left, slot = left[lost], (slot[lost] + 1) & (len(self.slots) - 1)
+        return numbers
+
+    def get(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the strings, one string after another, and how many each has."""
+        coded = strings.dictionary_encode()
+        data, bounds = text_bytes(coded.dictionary)
+        hashes = span_hashes(prefix_sums(data), bounds[:-1], bounds[1:])
+        found = self._find(data, bounds, hashes)
+        new = np.flatnonzero(found < 0)
+        if len(self) + len(new) > KNOWN_WORDS:
+            self.clear(len(found))
+            new = np.arange(len(found))
+        if len(new):
+            words = coded.dictionary.take(pa.array(new)).to_numpy(zero_copy_only=False).tolist()
+            found[new] = self._add(data, bounds, hashes, new, *self.encode(words))
+        used = found[coded.indices.to_numpy()]
+        start = self.id_ends[used]
+        sizes = self.id_ends[used + 1] - start
+        return self.ids[ranges(start, sizes)], sizes
+
+
 class PrefixEncoder:
     """Encoder for a tokenizers file whose words end in a suffix and split at white space.
 
-    All new words of a block are encoded together. Their ids are remembered up to a bounded
-    number of words, then forgotten.
+    All new words of a block are encoded together, and so are all new parts of words.
     """
 
     def __init__(self, path: str):
@@ -111,8 +187,7 @@ class PrefixEncoder:
         self._load_suffixes({name.removesuffix(suffix) + WORD_END if name.endswith(suffix) else name:
                              token for name, token in vocab.items()})
         self._load_merges([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], count)
-        self.words: dict[str, bytes] = {}
-        self.pieces = {WORD_END: b""}
+        self.words, self.pieces = KnownIds(self._encode_words), KnownIds(self._encode_pieces)
 
     def _load_suffixes(self, tokens: dict[str, int]) -> None:
         """An automaton that reads backwards and accepts the tokens that end at a position."""
@@ -191,8 +266,14 @@ class PrefixEncoder:
                     meets[rows[(rank < a_ends) & (rank <= b_until[right[rows]]) & (rank < NEVER)]] = True
         return meets
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pre-tokens as little-endian 32-bit integers."""
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of pre-tokens, and how many each has; the end of a word has none."""
+        if WORD_END in pieces:
+            at = pieces.index(WORD_END)
+            ids, sizes = self._encode_pieces(pieces[:at] + pieces[at + 1:])
+            return ids, np.insert(sizes, at, 0)
+        if not pieces:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         text = np.frombuffer((WORD_END.join(pieces) + WORD_END).encode(), np.uint8)
         stops = np.flatnonzero(text == ord(WORD_END)) + 1
         lengths = np.diff(stops, prepend=0)
@@ -217,70 +298,51 @@ class PrefixEncoder:
             more = at > begin
             at, begin = at[more], begin[more]
         ends = np.flatnonzero(used)
-        ids = last[ends].astype("<i4").tobytes()
-        cuts = [0, *(4 * np.searchsorted(ends, stops, "right")).tolist()]
-        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-
-    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each pre-token; only those not seen before are encoded."""
-        every = set(pieces)
-        new = [p for p in every if p not in self.pieces]
-        if len(self.pieces) + len(new) > KNOWN_WORDS:
-            self.pieces = {WORD_END: b""}
-            new = list(every - {WORD_END})
-        if new:
-            self.pieces.update(zip(new, self.encode_pieces(new)))
-        return list(map(self.pieces.__getitem__, pieces))
-
-    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words without special tokens.
-
-        The words are normalised and split as one text: nothing reaches over a space.
-        """
-        text = "".join([w + WORD_END for w in words])
-        pieces = self.pieces_of(text.lower() if text.isascii() else self.normalize(text))
-        ids = self._piece_ids(pieces)
-        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-        ends = ends[np.fromiter(map(WORD_END.__eq__, pieces), bool, len(pieces))].tolist()
-        joined = b"".join(ids)
-        return (joined[a:b] for a, b in zip([0, *ends[:-1]], ends))
-
-    def _marked_ids(self, word: str) -> bytes:
+        return last[ends].astype(np.int32), np.diff(np.searchsorted(ends, stops, "right"), prepend=0)
+
+    def _marked_ids(self, word: str) -> np.ndarray:
         """Ids of a word that holds special tokens."""
-        return b"".join(self.special[part].to_bytes(4, "little") if part in self.special else
-                        b"".join(self._word_ids([part])) for part in self.special_split(word) if part)
+        parts = [p for p in self.special_split(word) if p]
+        return np.concatenate([np.array([self.special[p]], np.int32) if p in self.special else
+                               self._encode_words([p])[0] for p in parts])
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words and remember their ids."""
-        letters, plain, other = [], [], []
-        for word in words:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of words, and how many each has.
+
+        Words are normalised and split as one text: nothing reaches over a space.
+        """
+        letters, plain, other, marked = [], [], [], []
+        for i, word in enumerate(words):
             if "<" in word and self.special_marks(word):
-                self.words[word] = self._marked_ids(word)
+                marked.append(i)
             elif word.isascii():
-                (letters if word.isalpha() else plain).append(word)
+                (letters if word.isalpha() else plain).append(i)
             else:
-                other.append(word)
-        self.words.update(zip(letters, self._piece_ids([w.lower() for w in letters])))
-        for group in (plain, other):
-            self.words.update(zip(group, self._word_ids(group), strict=True))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+                other.append(i)
+        pieces = [words[i].lower() for i in letters]
+        pieces += self.pieces_of("".join([words[i] + WORD_END for i in plain]).lower())
+        pieces += self.pieces_of(self.normalize("".join([words[i] + WORD_END for i in other])))
+        ids, sizes = self.pieces.get(pa.array(pieces, pa.large_string()))
+        last = np.fromiter(map(WORD_END.__eq__, pieces), bool, len(pieces))
+        last[:len(letters)] = True
+        ends = np.cumsum(sizes)[last]
+        special = [self._marked_ids(words[i]) for i in marked]
+        ids = np.concatenate([ids, *special])
+        ends = np.append(ends, len(ids) - sum(map(len, special)) + np.cumsum([len(x) for x in special], dtype=np.int64))
+        order = np.argsort(np.array(letters + plain + other + marked))
+        sizes = np.diff(ends, prepend=0)
+        return ids[ranges((ends - sizes)[order], sizes[order])], sizes[order]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian 32-bit integers; null is an empty text."""
-        split = [split_words(t or "") for t in texts]
-        coded = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > KNOWN_WORDS:
-            self.words.clear()
-            new = words
-        self.learn(new)
-        ids = list(map(self.words.__getitem__, words))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        used = coded.indices.to_numpy()
-        flat = np.frombuffer(b"".join(ids), "<i4")[ranges((np.cumsum(sizes) - sizes)[used], sizes[used])]
-        ends = np.cumsum([0, *map(len, split)])
-        ends = np.append(0, np.cumsum(sizes[used]))[ends].tolist()
-        return [flat[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.large_string())
+        split = split_words(pc.fill_null(texts, ""))
+        ids, sizes = self.words.get(split.flatten())
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        ends = np.append(0, np.cumsum(sizes))[ends].tolist()
+        data = ids.astype("<i4", copy=False).tobytes()
+        return [data[4 * a: 4 * b] for a, b in zip([0, *ends[:-1]], ends)]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Token texts joined by a space, as a tokenizer without a decoder does."""
@@ -312,7 +374,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_path)
         for block in blocks(batches, "text"):
-            ids = list_array(encoder.encode(block.column("text").to_pylist()))
+            ids = list_array(encoder.encode(block.column("text")))
             yield pa.RecordBatch.from_arrays([block.column(key), ids, encoder.decode(ids)],
                                              names=[key, "token_ids", "decoded"])
 

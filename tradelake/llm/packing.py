@@ -76,7 +76,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
         encoder = shared_encoder(tokenizer_path)
         keys, ids, tokens = [], [], 0
         for block in blocks(batches, "text"):
-            coded = [x + ending for x in encoder.encode(block.column("text").to_pylist())]
+            coded = [x + ending for x in encoder.encode(block.column("text"))]
             keys.append(block.column(key))
             ids += coded
             tokens += sum(map(len, coded)) // 4
