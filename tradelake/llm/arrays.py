@@ -77,7 +77,7 @@ _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _powers(n: int) -> list[np.ndarray]:
     """Powers of the multiplier and of its inverse, for exponents below n."""
     if len(_POWERS[0]) < n:
-        size = max(n, BLOCK_BYTES + 4096)
+        size = 1 << n.bit_length()
         for i, base in enumerate((MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64))):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
@@ -105,6 +105,18 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray |
     return mix(spans)
 
 
+def window_hashes(data: np.ndarray, length: int, block: int = 1 << 16) -> np.ndarray:
+    """The hash, as of :func:`span_hashes`, of the ``length`` bytes from each position on.
+
+    A short block at a time stays in the processor's cache and needs no other long arrays.
+    """
+    hashes = np.empty(max(len(data) - length + 1, 0), np.uint64)
+    for low in range(0, len(hashes), block):
+        sums = prefix_sums(data[low: low + block + length - 1])
+        hashes[low: low + block] = span_hashes(sums, slice(None, -length), slice(length, None))
+    return hashes
+
+
 def runs(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of one non-zero class inside each row.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelake.llm.arrays import distinct, prefix_sums, ranges, span_hashes, text_bytes
+from tradelake.llm.arrays import distinct, ranges, text_bytes, window_hashes
 
 LENGTH = 50
 SEED = 20
@@ -100,7 +100,7 @@ def names(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     starts = ranges(bounds[:-1], np.maximum(sizes - LENGTH + 1, 0))
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
-    least = span_hashes(prefix_sums(data), slice(None, -SEED), slice(SEED, None))
+    least = window_hashes(data, SEED)
     width, want = 1, LENGTH - SEED + 1
     while width < want:  # the smallest of ever more neighbouring hashes
         step = min(width, want - width)
@@ -245,28 +245,35 @@ def merged_repeats(table: pa.Table) -> pa.Table:
     rows = table.select(["shard", "docs", "starts", "sizes"]).to_pylist()
     data, bounds = text_bytes(table["text"].combine_chunks())
     pieces = np.flatnonzero(np.diff(bounds))
-    counts = np.array([sum(np.frombuffer(rows[r]["sizes"], np.int64) - LENGTH + 1) for r in pieces], np.int64)
-    edges = np.concatenate([[0], np.cumsum(counts)])
-    keys, place = np.empty(edges[-1], np.uint64), np.empty(edges[-1], np.int32)
-    owner = np.empty(edges[-1], np.int64)
+    if not len(pieces):
+        return table.select(["shard", "starts", "sizes"])
+    # All runs of strings, each with its document; what a string needs besides its hash follows from its run.
+    sizes = np.concatenate([np.frombuffer(rows[r]["sizes"], np.int64) for r in pieces])
+    owners = np.concatenate([np.frombuffer(rows[r]["docs"], np.int64) for r in pieces])
+    begins = np.cumsum(sizes) - sizes
+    ends = np.cumsum(sizes - LENGTH + 1)
+    edges = np.append(0, ends)[np.append(0, np.cumsum([len(rows[r]["sizes"]) // 8 for r in pieces]))]
+    parts = int(ends[-1]) // MERGED_STRINGS + 1
+    keys, part_of = np.empty(ends[-1], np.uint64), np.empty(ends[-1], np.uint16)
     for r, low, high in zip(pieces, edges, edges[1:]):
-        sizes = np.frombuffer(rows[r]["sizes"], np.int64)
-        at = ranges(np.cumsum(sizes) - sizes, sizes - LENGTH + 1)
-        keys[low:high] = span_hashes(prefix_sums(data[bounds[r]: bounds[r + 1]]), at, at + LENGTH)
-        place[low:high] = at + bounds[r]
-        owner[low:high] = np.repeat(np.frombuffer(rows[r]["docs"], np.int64), sizes - LENGTH + 1)
+        own = np.frombuffer(rows[r]["sizes"], np.int64)
+        keys[low:high] = window_hashes(data[bounds[r]: bounds[r + 1]], LENGTH)[
+            ranges(np.cumsum(own) - own, own - LENGTH + 1)]
+        part_of[low:high] = keys[low:high] % np.uint64(parts)
     covered = np.zeros(len(keys), bool)
-    parts = np.uint64(len(keys) // MERGED_STRINGS + 1)
-    for part in range(int(parts)):
-        own = np.flatnonzero(keys % parts == part) if parts > 1 else np.arange(len(keys))
-        own = own[np.lexsort((owner[own], keys[own]))]
-        new = changes(keys[own]) if len(own) else np.zeros(0, bool)
-        first = own[np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))]
-        later = owner[first] < owner[own]
-        first, own = first[later], own[later]
-        for low in range(0, len(own), COMPARED_STRINGS):
-            one, other = (place[x[low: low + COMPARED_STRINGS], None] + np.arange(LENGTH, dtype=np.int32) for x in (first, own))
-            covered[own[low: low + COMPARED_STRINGS]] = (data[one] == data[other]).all(axis=1)
+    for part in range(parts):
+        own = np.flatnonzero(part_of == part)
+        run = np.searchsorted(ends, own, "right")
+        owner, place = owners[run], begins[run] + own - (ends[run] - sizes[run] + LENGTH - 1)
+        order = np.lexsort((owner, keys[own]))
+        new = changes(keys[own[order]]) if len(own) else np.zeros(0, bool)
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))]
+        later = owner[first] < owner[order]
+        first, order = first[later], order[later]
+        for low in range(0, len(order), COMPARED_STRINGS):
+            one, other = (place[x[low: low + COMPARED_STRINGS], None] + np.arange(LENGTH) for x in (first, order))
+            covered[own[order[low: low + COMPARED_STRINGS]]] = (data[one] == data[other]).all(axis=1)
+    del keys, part_of
     out = [r for r, text in zip(rows, np.diff(bounds)) if not text]
     for r, low, high in zip(pieces, edges, edges[1:]):
         hit = np.flatnonzero(covered[low:high])
