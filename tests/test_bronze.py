@@ -1,5 +1,7 @@
 """Whole JSON documents: layouts, corrupt files, and documents of any size."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,46 @@ def test_a_large_document_is_read_whole(spark):
     assert items.where("length(country) = 1000000").count() == 140
 
 
+def test_documents_are_cut_between_list_elements():
+    """Made-up text with brackets, quotes and commas in strings, given in parts that end anywhere."""
+    doc = {"a": {"list": ["],", {"x": [1, 2]}, '"{', [3, 4], 5]}, "b": 6, "c": [7, 8, 9]}
+    text = json.dumps(doc)
+    pieces = list(bronze.cut_document([text[i:i + 3] for i in range(0, len(text), 3)], size=4))
+    assert len(pieces) > 3 and pieces[0][0] is None
+    lists = {("a", "list"): [], ("c",): []}
+    for continued, piece in pieces:
+        piece = json.loads(piece)
+        if continued:
+            assert continued["item_idx"] == len(lists[tuple(continued["keys"])])
+        lists["a", "list"] += piece.get("a", {}).get("list", [])
+        lists["c",] += piece.get("c", [])
+    assert lists == {("a", "list"): doc["a"]["list"], ("c",): doc["c"]}
+
+
+@pytest.mark.parametrize("text", ['{"a": [1, 2, 3, ]}', '{"a": [, 1, 2, 3]}', '{"a": [1, 2,, 3]}', '{"a": [1, 2, 3'])
+def test_no_cut_hides_a_fault(text):
+    with pytest.raises(ValueError):
+        for _, piece in bronze.cut_document(text, size=1):
+            json.loads(piece)
+
+
+def test_a_document_in_parts_is_read_piece_by_piece(spark):
+    """Made-up documents of 1.5 MB, one with a fault near its end: no row holds a whole one."""
+    def text(last):
+        listed = ",".join(f'{{"country": "Chile, {i}", "metricFOB": {i}}}' for i in range(15_000))
+        return f'{{"export": {{"data": {{"list": [{listed}]}}}}, "import": {{"data": [{listed}{last}]}}}}'
+
+    rows = [(name, i, whole[i:i + 9_999]) for name, whole in (("good", text("")), ("bad", text(",")))
+            for i in range(0, len(whole), 9_999)]
+    docs = bronze.json_documents(spark.createDataFrame(rows[::-1], "file_name string, part int, text string")
+                                 .withColumn("modification_time", F.lit(None).cast("timestamp")))
+    assert docs.where("continued IS NULL").count() == 1
+    assert docs.select(F.max(F.length(F.to_json("doc")))).first()[0] < 3 * bronze.PIECE_CHARS
+    items = bronze.trade_document_items(docs)
+    right = items.where("file_name = 'good' AND country = concat('Chile, ', item_idx) AND metric_fob = item_idx")
+    assert items.count() == right.select("flow", "item_idx").distinct().count() == 30_000
+
+
 def test_archive_keeps_bytes_and_adds_files_once(spark):
     """Made-up raw files, read as they are; a second archiving adds only what is new."""
     folder, dest = run_folder(spark, "raw"), run_folder(spark, "archive")

@@ -1,6 +1,8 @@
 """Bronze documents: whole JSON documents, raw binaries and spreadsheet workbooks.
 
 A landed JSON document is read whole (one row per file) as a map of its members.
+A document too large for one row comes in parts and is cut between the elements of
+its lists into smaller documents, so that no task holds more than a piece of it.
 A corrupt document parses to null and counts as missing. Documents are then
 exploded into one row per list element, each a VARIANT, which keeps the difference
 between the number 1.5 and the text "1.5"; its size limit so holds for an element
@@ -12,22 +14,36 @@ Parquet rows of (path, modification time, length, bytes).
 from __future__ import annotations
 
 import io
+import json
 import re
 import xml.etree.ElementTree as ET
 import zipfile
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelake.session import stored
+
 # A bare NaN token (allowed by some JSON writers) after ':', '[' or ',' becomes
 # null so the rest of the document still parses.
 _BARE_NAN = r"(?<=[:\[,])(\s*)NaN(?=\s*[,\]\}])"
 
+# Characters of a piece of a large document, and what a piece says about the list it goes on with.
+PIECE_CHARS = 1 << 18
+_CONTINUED = "struct<keys: array<string>, item_idx: bigint>"
+
+# Strings, objects without inner lists or objects, brackets, commas, and quotes not closed yet.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_TOKEN = re.compile(rf"""{_STRING}|'[^'\\]*+(?:\\.[^'\\]*+)*+'"""
+                    rf"""|\{{[^"'{{}}\[\]]*+(?:{_STRING}[^"'{{}}\[\]]*+)*+\}}|[\[\]{{}},"']""", re.DOTALL)
+_ELEMENT_FOLLOWS = re.compile(r"\s*[^\s\],]")
+
 
 def read_json_documents(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
     """One row per JSON file under `path`; see :func:`json_documents`."""
@@ -37,17 +53,113 @@ def read_json_documents(spark: SparkSession, path: str, glob: str = "*.json") ->
         F.col("_metadata.file_modification_time").alias("modification_time"), F.col("value").alias("text")))
 
 
+def _keys(opened: list[tuple[str, str]]) -> list[str] | None:
+    """The member names that lead to the innermost of the opened brackets; null if one is not plain JSON."""
+    try:
+        keys = [json.loads(name) for name, _ in opened[1:]]
+        "".join(keys).encode()
+        return keys
+    except (TypeError, ValueError):
+        return None
+
+
+def cut_document(parts: Iterable[str], size: int = PIECE_CHARS) -> Iterator[tuple[dict | None, str]]:
+    """Cut a JSON document, given in parts, between list elements into documents of about `size` characters.
+
+    Each holds the members of the whole one that fall into it. One that starts inside a list says
+    which list that is (`keys`) and the position of its first element there (`item_idx`). Only
+    lists outside other lists are cut, and text after the end of the document is left out.
+    """
+    text, seen, fresh, length = "", 0, [], 0  # the text since the last cut, how far it was looked at, and parts to add
+    opened, name = [], ""                     # open brackets with their member names, and the latest name
+    depth, keys, index = 0, None, 0           # the list that is open outside all others, and the element reached
+    continued, head = None, ""
+    for part in parts:
+        fresh.append(part)
+        length += len(part)
+        if length < max(size, len(text)):
+            continue
+        text, fresh, length, start = "".join([text, *fresh]), [], 0, 0
+        for found in _TOKEN.finditer(text, seen):
+            token = found[0]
+            if token == "\"" or token == "'":
+                break
+            seen = found.end()
+            if token == ",":
+                if len(opened) == depth:
+                    index += 1
+                    # Elements on both sides: a cut beside a misplaced comma would hide it.
+                    if (found.start() - start >= size and index > 1 and keys is not None
+                            and _ELEMENT_FOLLOWS.match(text, seen)):
+                        tail = "".join("]" if bracket == "[" else "}" for _, bracket in reversed(opened))
+                        yield continued, head + text[start:found.start()] + tail
+                        continued, start = {"keys": keys, "item_idx": index}, seen
+                        head = "".join(f"{key}:{bracket}" if key else bracket for key, bracket in opened)
+                continue
+            if token == "[" or token == "{":
+                opened.append((name, token))
+                if token == "[" and not depth:
+                    depth, keys, index = len(opened), _keys(opened), 0
+            elif token == "]" or token == "}":
+                if len(opened) == depth:
+                    depth = 0
+                del opened[-1:]
+            elif not depth:
+                name = token
+            if not opened:
+                yield continued, head + text[start:seen]
+                return
+        text, seen = text[start:], seen - start
+    yield continued, head + "".join([text, *fresh])
+
+
+def _cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut documents whose parts follow each other in order; see :func:`cut_document`."""
+    def rows():
+        for batch in batches:
+            for values in zip(*batch.columns):
+                yield [value.as_py() for value in values]
+
+    continued = pa.struct([("keys", pa.list_(pa.string())), ("item_idx", pa.int64())])
+    for name, parts in groupby(rows(), key=lambda row: row[0]):
+        first = next(parts)
+        for start, text in cut_document(part or "" for part in chain([first[2]], (row[2] for row in parts))):
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name], pa.string()), pa.array([first[1]], pa.timestamp("us", "UTC")),
+                pa.array([start], continued), pa.array([text], pa.string())],
+                ["file_name", "modification_time", "continued", "text"])
+
+
+def _parsed(text: str) -> Column:
+    """The members of a JSON object with their JSON texts; null for text that is no valid object."""
+    return F.from_json(F.when(F.col(text).contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(
+        F.col(text)), "map<string,string>")
+
+
 def json_documents(files: DataFrame) -> DataFrame:
     """Parse whole documents (file_name, modification_time, text), read from files or stored as rows.
 
     Returns file_name, modification_time and ``doc``, which maps the names of the document's
     members to their JSON texts. Texts that are no valid JSON object are dropped (counted as
     missing).
+
+    With a column ``part``, the texts of a file name are one document, joined in that order. Such a
+    document may be of any size: a large one is returned in several rows, each a document with the
+    next elements of its lists. ``continued`` is null in its first row, and in the others names
+    the list that the row goes on with and the position reached there.
     """
-    text = F.when(F.col("text").contains("NaN"), F.regexp_replace("text", _BARE_NAN, "$1null")).otherwise(
-        F.col("text"))
-    docs = files.select("file_name", "modification_time", F.from_json(text, "map<string,string>").alias("doc"))
-    return docs.where(F.col("doc").isNotNull())
+    if "part" not in files.columns:
+        docs = files.select("file_name", "modification_time", F.lit(None).cast(_CONTINUED).alias("continued"),
+                            _parsed("text").alias("doc"))
+        return docs.where(F.col("doc").isNotNull())
+    ordered = files.repartition("file_name").sortWithinPartitions("file_name", "part")
+    pieces = ordered.select("file_name", "modification_time", "text").mapInArrow(
+        _cut_batches, f"file_name string, modification_time timestamp, continued {_CONTINUED}, text string")
+    pieces = pieces.withColumn("doc", _parsed("text")).withColumn("corrupt", F.col("doc").isNull()).drop("text")
+    # One corrupt piece makes the whole document corrupt. Small row groups, as each row is large.
+    pieces = stored(pieces, "pieces", {"compression": "zstd", "parquet.block.size": 8 << 20}).alias("piece")
+    corrupt = pieces.where("corrupt").select("file_name").distinct().alias("bad")
+    return pieces.join(F.broadcast(corrupt), F.expr("piece.file_name <=> bad.file_name"), "left_anti").drop("corrupt")
 
 
 def _elements(text: Column) -> Column:
@@ -59,6 +171,11 @@ def _elements(text: Column) -> Column:
     return F.when(text.startswith("["), F.coalesce(F.from_json(text, "array<variant>"), unread))
 
 
+def _reached(keys: Column, first: Column | bool = True) -> Column:
+    """Position in its whole list of the first element of the list at `keys` of a document's row."""
+    return F.when(F.lit(first) & (F.col("continued.keys") == keys), F.col("continued.item_idx")).otherwise(0)
+
+
 def _literal(element: Column, key: str) -> Column:
     """The JSON literal text of `key` in an object element; SQL NULL when absent."""
     return F.to_json(F.try_variant_get(element, f"$.{key}", "variant"))
@@ -70,11 +187,13 @@ def trade_document_items(docs: DataFrame, partitions: int | None = None) -> Data
     A flow's records are `data.list` or `data` itself; each element keeps its
     list position and whether it is an object. Measures stay JSON literals.
     """
-    flows = docs.select("file_name", F.explode("doc").alias("flow", "v")).select(
-        "file_name", "flow", F.from_json("v", "map<string,string>")["data"].alias("data"))
+    flows = docs.select("file_name", "continued", F.posexplode("doc").alias("nth", "flow", "v")).select(
+        "file_name", "continued", "nth", "flow", F.from_json("v", "map<string,string>")["data"].alias("data"))
     listed = F.when(F.col("data").startswith("{"), F.from_json("data", "map<string,string>")["list"])
-    items = flows.select("file_name", "flow", F.posexplode(
-        _elements(F.coalesce(listed, "data"))).alias("item_idx", "e"))
+    keys = F.when(listed.isNull(), F.array("flow", F.lit("data"))).otherwise(
+        F.array("flow", F.lit("data"), F.lit("list")))
+    items = flows.select("file_name", "flow", _reached(keys, F.col("nth") == 0).alias("reached"), F.posexplode(
+        _elements(F.coalesce(listed, "data"))).alias("pos", "e")).withColumn("item_idx", F.col("reached") + F.col("pos"))
     if partitions:
         items = items.repartition(partitions, "file_name", "item_idx")
     is_object = F.coalesce(F.schema_of_variant("e").startswith("OBJECT"), F.lit(False))
@@ -95,7 +214,8 @@ def trade_document_items(docs: DataFrame, partitions: int | None = None) -> Data
 
 def quote_document_items(docs: DataFrame) -> DataFrame:
     """Elements of the `value` list of quote documents, as landed quote rows."""
-    items = docs.select("file_name", F.posexplode(_elements(F.col("doc")["value"])).alias("item_idx", "e"))
+    items = docs.select("file_name", _reached(F.array(F.lit("value"))).alias("reached"), F.posexplode(
+        _elements(F.col("doc")["value"])).alias("pos", "e")).withColumn("item_idx", F.col("reached") + F.col("pos"))
     return items.select(
         "file_name", F.col("item_idx").cast("int").alias("item_idx"),
         F.try_variant_get("e", "$.dataHoraCotacao", "string").alias("data_hora_cotacao"),
